@@ -7,13 +7,38 @@ these schemas.  Text columns are limited to 50 characters, checked on write
 
 from __future__ import annotations
 
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (
+    BooleanType,
+    DateType,
+    DoubleType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+)
 
 TEXT_LIMIT = 50
 
+_TYPES = {
+    "bigint": LongType(),
+    "int": IntegerType(),
+    "string": StringType(),
+    "date": DateType(),
+    "timestamp_ntz": TimestampNTZType(),
+    "double": DoubleType(),
+    "boolean": BooleanType(),
+}
+
 
-def _schema(ddl: str) -> StructType:
-    return StructType.fromDDL(ddl)
+def _schema(columns: str) -> StructType:
+    """A nullable schema from ``"name type, name type"`` with the simple types used here."""
+    fields = []
+    for item in columns.split(","):
+        name, type_name = item.split()
+        fields.append(StructField(name, _TYPES[type_name], True))
+    return StructType(fields)
 
 
 # Raw extracts as delivered, one per source file.
