@@ -109,15 +109,17 @@ def enrich_lookup(df: DataFrame, lookup: DataFrame, key: str, lookup_key: str,
 
 def resolve_keys(sales: DataFrame, dim_product: DataFrame, dim_customer: DataFrame,
                  product_rows: int | None = None, customer_rows: int | None = None,
-                 max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                 max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+                 product_columns: Sequence[str] = (), customer_columns: Sequence[str] = ()) -> DataFrame:
     """Attach product and customer surrogate keys to sales lines, keeping unmatched lines.
 
     Products match on the product number ignoring case and trailing spaces;
     customers on the id.  The current product version is used whatever the
-    order date.  Adds ``product_key`` and ``customer_key`` to ``sales``.
+    order date.  Adds ``product_key`` and ``customer_key`` to ``sales``, plus
+    any requested dimension columns, so that reports need no second join.
     """
-    products = dim_product.select(fold("product_number").alias("_pn"), "product_key")
-    customers = dim_customer.select(F.col("customer_id").alias("_cid"), "customer_key")
+    products = dim_product.select(fold("product_number").alias("_pn"), "product_key", *product_columns)
+    customers = dim_customer.select(F.col("customer_id").alias("_cid"), "customer_key", *customer_columns)
     with_product = attach_dimension(sales, products, fold(sales["sls_prd_key"]), F.col("_pn"),
                                     product_rows, max_broadcast_rows).drop("_pn")
     return attach_dimension(with_product, customers, F.col("sls_cust_id"), F.col("_cid"),

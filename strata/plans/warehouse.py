@@ -206,22 +206,33 @@ def dim_product(products: DataFrame, categories: DataFrame,
     return Dimension(keyed.select("product_key", *rows.columns), n)
 
 
+# Silver sales column -> gold fact column, in fact order.
+FACT_COLUMNS = {
+    "sls_ord_num": "order_number",
+    "product_key": "product_key",
+    "customer_key": "customer_key",
+    "sls_order_dt": "order_date",
+    "sls_ship_dt": "shipping_date",
+    "sls_due_dt": "due_date",
+    "sls_sales": "sales_amount",
+    "sls_quantity": "quantity",
+    "sls_price": "price",
+}
+
+
 def fact_sales(sales: DataFrame, products: Dimension, customers: Dimension,
-               max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Sales fact: every silver sales line with surrogate keys, three dates and three measures."""
+               max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+               product_columns: tuple[str, ...] = (), customer_columns: tuple[str, ...] = ()) -> DataFrame:
+    """Sales fact: every silver sales line with surrogate keys, three dates and three measures.
+
+    ``product_columns`` and ``customer_columns`` name dimension columns to
+    carry beside the nine fact columns, taken from the dimension row each
+    key names (NULL when the key is NULL).
+    """
     resolved = resolve_keys(sales, products.rows, customers.rows, products.count, customers.count,
-                            max_broadcast_rows)
-    return resolved.select(
-        F.col("sls_ord_num").alias("order_number"),
-        "product_key",
-        "customer_key",
-        F.col("sls_order_dt").alias("order_date"),
-        F.col("sls_ship_dt").alias("shipping_date"),
-        F.col("sls_due_dt").alias("due_date"),
-        F.col("sls_sales").alias("sales_amount"),
-        F.col("sls_quantity").alias("quantity"),
-        F.col("sls_price").alias("price"),
-    )
+                            max_broadcast_rows, product_columns, customer_columns)
+    fact = [F.col(src).alias(dst) for src, dst in FACT_COLUMNS.items()]
+    return resolved.select(*fact, *product_columns, *customer_columns)
 
 
 @dataclass
@@ -230,12 +241,21 @@ class Star:
 
     dim_customer: Dimension
     dim_product: Dimension
-    fact_sales: DataFrame
+    sales: DataFrame
+    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS
+
+    @property
+    def fact_sales(self) -> DataFrame:
+        return fact_sales(self.sales, self.dim_product, self.dim_customer, self.max_broadcast_rows)
+
+    def fact_with(self, product_columns: tuple[str, ...] = (), customer_columns: tuple[str, ...] = ()) -> DataFrame:
+        """Fact rows with columns of the dimension rows their keys name, joined once."""
+        return fact_sales(self.sales, self.dim_product, self.dim_customer, self.max_broadcast_rows,
+                          tuple(product_columns), tuple(customer_columns))
 
 
 def build_star(silver: dict[str, DataFrame], max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> Star:
-    """Build both dimensions and the fact from the six silver tables."""
+    """Build both dimensions from the six silver tables; the fact is derived on demand."""
     customers = dim_customer(silver["crm_cust_info"], silver["erp_cust_az12"], silver["erp_loc_a101"])
     products = dim_product(silver["crm_prd_info"], silver["erp_px_cat_g1v2"], max_broadcast_rows)
-    fact = fact_sales(silver["crm_sales_details"], products, customers, max_broadcast_rows)
-    return Star(customers, products, fact)
+    return Star(customers, products, silver["crm_sales_details"], max_broadcast_rows)
