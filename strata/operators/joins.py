@@ -53,15 +53,17 @@ def hot_keys(df: DataFrame, key: Column, fraction: float = 0.01, share: float =
 
 
 def left_join_salted(big: DataFrame, small: DataFrame, big_key: Column, small_key: Column,
-                     hot: Sequence, salt: int = 32) -> DataFrame:
+                     hot: Sequence, salt: int = 32, extra: Column | None = None) -> DataFrame:
     """Left outer equi-join of ``big`` to ``small`` with hot keys spread over ``salt`` tasks.
 
     Rows of ``big`` whose key is hot get a salt from a hash of the row; rows of
     ``small`` with a hot key are replicated once per salt value, the others
-    keep salt 0.  Results equal the plain left join.
+    keep salt 0.  ``extra`` is an optional further join condition.  Results
+    equal the plain left join.
     """
     if not hot:
-        return big.join(small, big_key == small_key, "left")
+        cond = big_key == small_key
+        return big.join(small, cond if extra is None else cond & extra, "left")
     hot_list = F.array(*[F.lit(h) for h in hot])
     big_salt = F.when(F.array_contains(hot_list, big_key),
                       F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), F.lit(salt))).otherwise(F.lit(0))
@@ -69,22 +71,24 @@ def left_join_salted(big: DataFrame, small: DataFrame, big_key: Column, small_ke
         .otherwise(F.array(F.lit(0)))
     b = big.withColumn("_salt_b", big_salt.cast("int"))
     s = small.withColumn("_salt_s", F.explode(small_salts))
-    return b.join(s, (big_key == small_key) & (F.col("_salt_b") == F.col("_salt_s")), "left") \
-        .drop("_salt_b", "_salt_s")
+    cond = (big_key == small_key) & (F.col("_salt_b") == F.col("_salt_s"))
+    return b.join(s, cond if extra is None else cond & extra, "left").drop("_salt_b", "_salt_s")
 
 
 def attach_dimension(big: DataFrame, dim: DataFrame, big_key: Column, dim_key: Column,
                      dim_rows: int | None = None, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-                     salt: int = 32) -> DataFrame:
+                     salt: int = 32, extra: Column | None = None) -> DataFrame:
     """Left join a dimension to a large table with a size-checked strategy.
 
     A dimension proven small is broadcast (no shuffle of ``big``).  A larger
     one is joined by shuffle, with the keys that dominate ``big`` salted.
+    ``extra`` is an optional further join condition (for example a date range).
     """
     small = dim_rows <= max_broadcast_rows if dim_rows is not None else row_count_at_most(dim, max_broadcast_rows)
     if small:
-        return big.join(F.broadcast(dim), big_key == dim_key, "left")
-    return left_join_salted(big, dim, big_key, dim_key, hot_keys(big, big_key), salt)
+        cond = big_key == dim_key
+        return big.join(F.broadcast(dim), cond if extra is None else cond & extra, "left")
+    return left_join_salted(big, dim, big_key, dim_key, hot_keys(big, big_key), salt, extra)
 
 
 def enrich_on_numeric_key(df: DataFrame, other: DataFrame, int_key: str, text_key: str,
