@@ -2,19 +2,19 @@
 
 None of them moves a whole table into one partition.  Deduplication is an
 aggregate with a map-side partial step, so a key holding a large share of the
-rows is reduced before the shuffle; numbering 1..N uses range partitioning and
-per-partition offsets instead of a global window.
+rows is reduced before the shuffle; numbering 1..N numbers rows inside
+order-preserving buckets and adds per-bucket offsets instead of running a
+global window.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions.cleanse import fold
-from strata.session import checkpoint_dir, shuffle_partitions
 
 
 def dedupe_latest(df: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
@@ -51,40 +51,28 @@ def repair_validity(df: DataFrame, key: str = "prd_key", start: str = "prd_start
     return df.withColumn(end, repaired)
 
 
-def surrogate_key(df: DataFrame, order: Sequence[Column], name: str,
-                  num_partitions: int | None = None) -> tuple[DataFrame, int]:
-    """Number rows 1..N without gaps in ``order``; returns the keyed rows and N.
-
-    Rows are range-partitioned on the order columns plus a hash of the whole
-    row, so a large group of tied rows is spread over several partitions, then
-    sorted inside each partition.  The staged rows are checkpointed to the
-    shared checkpoint folder, which fixes their partitions; a small job counts
-    rows per partition, and each row's key is the count of all earlier
-    partitions plus its position within its own.  Rows tied on ``order`` take
+def surrogate_key(df: DataFrame, order: Sequence[Column], name: str, buckets: Sequence[Column]) -> DataFrame:
+    """Number rows 1..N without gaps in ``order``; rows tied on ``order`` take
     consecutive keys in an unspecified order.
+
+    ``buckets`` are coarse versions of the order columns that never decrease
+    along ``order`` (for example an id divided by 65,536, or a date and the
+    first characters of a name).  Rows are numbered inside their bucket by a
+    window partitioned on the bucket, and each bucket's offset is the running
+    count of all earlier buckets, computed over the small table of bucket
+    counts.  No step moves all rows into one partition, the result is a lazy
+    plan (usable in a view that recomputes on read), and it is deterministic
+    for any partitioning of the input.
     """
-    spark = SparkSession.getActiveSession() or df.sparkSession
-    checkpoint_dir(spark)
-    n = num_partitions or shuffle_partitions(spark)
-    tie = F.xxhash64(*[F.col(c) for c in df.columns]).alias("_tie")
-    staged = (df.withColumn("_tie", tie)
-              .repartitionByRange(n, *order, F.col("_tie"))
-              .sortWithinPartitions(*order, F.col("_tie"))
-              .withColumn("_part", F.spark_partition_id())
-              .withColumn("_pos", F.monotonically_increasing_id() - (F.col("_part").cast("long") * (1 << 33))))
-    staged = staged.checkpoint(eager=True)
-    counts = {r["_part"]: r["n"] for r in
-              staged.groupBy("_part").agg(F.count(F.lit(1)).alias("n")).collect()}
-    offsets, running = [], 0
-    for p in range(max(counts, default=-1) + 1):
-        offsets.append(running)
-        running += counts.get(p, 0)
-    if offsets:
-        offset = F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets]), F.col("_part") + 1)
-    else:
-        offset = F.lit(0).cast("long")
-    keyed = staged.withColumn(name, (offset + F.col("_pos") + 1).cast("long")).drop("_tie", "_part", "_pos")
-    return keyed, running
+    bucket = F.struct(*[b.alias(f"_b{i}") for i, b in enumerate(buckets)])
+    staged = df.withColumn("_bucket", bucket)
+    counts = staged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(F.col("_bucket").alias("_ob"),
+                            F.coalesce(F.sum("_n").over(earlier), F.lit(0)).cast("long").alias("_offset"))
+    numbered = staged.withColumn("_rn", F.row_number().over(Window.partitionBy("_bucket").orderBy(*order)))
+    keyed = numbered.join(offsets, numbered["_bucket"].eqNullSafe(offsets["_ob"]), "inner")
+    return keyed.select(*df.columns, (F.col("_offset") + F.col("_rn")).cast("long").alias(name))
 
 
 def version_periods(df: DataFrame, key: str, valid_from: str) -> DataFrame:

@@ -81,24 +81,32 @@ def silver_products(df: DataFrame, as_of: str = AS_OF_DEFAULT) -> DataFrame:
     return stamp_load_time(cleansed, as_of)
 
 
-def silver_sales(df: DataFrame, as_of: str = AS_OF_DEFAULT) -> DataFrame:
-    """CRM sales lines: parse the three dates and repair amount and price from raw values.
+def cleansed_sales_columns() -> list:
+    """The nine silver sales columns as expressions over the raw sales columns.
 
-    One projection, no shuffle; every line is kept.
+    Amount and price are both computed from the stored values, in one
+    projection, so a repaired amount never feeds the price rule.
     """
     s, q, p = F.col("sls_sales"), F.col("sls_quantity"), F.col("sls_price")
-    cleansed = df.select(
-        "sls_ord_num",
-        "sls_prd_key",
-        "sls_cust_id",
+    return [
+        F.col("sls_ord_num"),
+        F.col("sls_prd_key"),
+        F.col("sls_cust_id"),
         parse_int_date("sls_order_dt").alias("sls_order_dt"),
         parse_int_date("sls_ship_dt").alias("sls_ship_dt"),
         parse_int_date("sls_due_dt").alias("sls_due_dt"),
         repair_amount(s, q, p).alias("sls_sales"),
-        "sls_quantity",
+        F.col("sls_quantity"),
         repair_price(s, q, p).alias("sls_price"),
-    )
-    return stamp_load_time(cleansed, as_of)
+    ]
+
+
+def silver_sales(df: DataFrame, as_of: str = AS_OF_DEFAULT) -> DataFrame:
+    """CRM sales lines: parse the three dates and repair amount and price from raw values.
+
+    One projection, no shuffle; every line is kept.
+    """
+    return stamp_load_time(df.select(*cleansed_sales_columns()), as_of)
 
 
 def silver_demographics(df: DataFrame, as_of: str = AS_OF_DEFAULT) -> DataFrame:
@@ -136,10 +144,15 @@ SILVER_BUILDERS = {
 
 @dataclass
 class Dimension:
-    """A keyed dimension and its row count (known from numbering it)."""
+    """A keyed dimension; ``count`` is its row count when already known."""
 
     rows: DataFrame
-    count: int
+    count: int | None = None
+
+# Customer ids per numbering bucket; a bucket is a contiguous id range.
+CUSTOMER_BUCKET_WIDTH = 65536
+# Leading characters of the product number that split one start date into buckets.
+PRODUCT_BUCKET_PREFIX = 2
 
 
 def customer_enrichment(customers: DataFrame, demographics: DataFrame, locations: DataFrame,
@@ -173,8 +186,9 @@ def dim_customer(customers: DataFrame, demographics: DataFrame, locations: DataF
     order = [F.col(c).asc_nulls_first() for c in
              ("customer_id", "country", "birthdate", "gender", "customer_number", "first_name", "last_name",
               "marital_status", "create_date")]
-    keyed, n = surrogate_key(rows, order, "customer_key")
-    return Dimension(keyed.select("customer_key", *rows.columns), n)
+    buckets = [F.floor(F.col("customer_id") / CUSTOMER_BUCKET_WIDTH)]
+    keyed = surrogate_key(rows, order, "customer_key", buckets)
+    return Dimension(keyed.select("customer_key", *rows.columns))
 
 
 def dim_product(products: DataFrame, categories: DataFrame,
@@ -202,8 +216,9 @@ def dim_product(products: DataFrame, categories: DataFrame,
     order = [F.col("start_date").asc_nulls_first(), fold("product_number").asc_nulls_first(),
              F.col("product_id").asc_nulls_first()] + \
             [F.col(c).asc_nulls_first() for c in ("category", "subcategory", "maintenance")]
-    keyed, n = surrogate_key(rows, order, "product_key")
-    return Dimension(keyed.select("product_key", *rows.columns), n)
+    buckets = [F.col("start_date"), F.substring(fold("product_number"), 1, PRODUCT_BUCKET_PREFIX)]
+    keyed = surrogate_key(rows, order, "product_key", buckets)
+    return Dimension(keyed.select("product_key", *rows.columns))
 
 
 # Silver sales column -> gold fact column, in fact order.
