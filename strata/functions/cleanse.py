@@ -130,7 +130,7 @@ def parse_int_date(c: Column | str, on_error: str = "raise") -> Column:
     c = _col(c)
     valid_shape = (c != F.lit(0)) & (F.length(c.cast("string")) == F.lit(8))
     if on_error == "null":
-        parsed = F.try_to_date(c.cast("string"), F.lit("yyyyMMdd"))
+        parsed = F.try_to_date(c.cast("string"), "yyyyMMdd")
     else:
         year = _truncating_div(c, F.lit(10000))
         month = _truncating_div(c, F.lit(100)) % 100

@@ -37,7 +37,7 @@ def _convert(raw: Column, data_type) -> tuple[Column, Column]:
         typed = raw.try_cast(data_type.simpleString())
         return typed, raw.rlike(INTEGER_TEXT) & typed.isNotNull()
     if isinstance(data_type, DateType):
-        typed = F.try_to_date(raw, F.lit("yyyy-MM-dd"))
+        typed = F.try_to_date(raw, "yyyy-MM-dd")
         return typed, typed.isNotNull()
     if isinstance(data_type, TimestampNTZType):
         typed = F.try_to_timestamp(raw, F.lit("yyyy-MM-dd HH:mm:ss")).cast("timestamp_ntz")
