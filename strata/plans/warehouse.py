@@ -237,7 +237,8 @@ FACT_COLUMNS = {
 
 def fact_sales(sales: DataFrame, products: Dimension, customers: Dimension,
                max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-               product_columns: tuple[str, ...] = (), customer_columns: tuple[str, ...] = ()) -> DataFrame:
+               product_columns: tuple[str, ...] = (), customer_columns: tuple[str, ...] = (),
+               sales_columns: tuple[str, ...] = ()) -> DataFrame:
     """Sales fact: every silver sales line with surrogate keys, three dates and three measures.
 
     ``product_columns`` and ``customer_columns`` name dimension columns to
@@ -247,7 +248,7 @@ def fact_sales(sales: DataFrame, products: Dimension, customers: Dimension,
     resolved = resolve_keys(sales, products.rows, customers.rows, products.count, customers.count,
                             max_broadcast_rows, product_columns, customer_columns)
     fact = [F.col(src).alias(dst) for src, dst in FACT_COLUMNS.items()]
-    return resolved.select(*fact, *product_columns, *customer_columns)
+    return resolved.select(*fact, *product_columns, *customer_columns, *sales_columns)
 
 
 @dataclass
@@ -263,10 +264,14 @@ class Star:
     def fact_sales(self) -> DataFrame:
         return fact_sales(self.sales, self.dim_product, self.dim_customer, self.max_broadcast_rows)
 
-    def fact_with(self, product_columns: tuple[str, ...] = (), customer_columns: tuple[str, ...] = ()) -> DataFrame:
-        """Fact rows with columns of the dimension rows their keys name, joined once."""
+    def fact_with(self, product_columns: tuple[str, ...] = (), customer_columns: tuple[str, ...] = (),
+                  sales_columns: tuple[str, ...] = ()) -> DataFrame:
+        """Fact rows with columns of the dimension rows their keys name, joined once.
+
+        ``sales_columns`` names further columns of the sales rows to carry.
+        """
         return fact_sales(self.sales, self.dim_product, self.dim_customer, self.max_broadcast_rows,
-                          tuple(product_columns), tuple(customer_columns))
+                          tuple(product_columns), tuple(customer_columns), tuple(sales_columns))
 
 
 def build_star(silver: dict[str, DataFrame], max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> Star:
