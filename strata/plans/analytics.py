@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from strata import AS_OF_DEFAULT
 from strata.functions.cleanse import fold
+from strata.operators.joins import broadcast_if_small
 from strata.plans.layers import silver_from_source, star_from_source
 
 AS_OF = AS_OF_DEFAULT
@@ -48,14 +49,15 @@ def country_category_sales(spark: SparkSession, source_dir: str, as_of: str = AS
 
 
 def customer_summary(spark: SparkSession, source_dir: str, as_of: str = AS_OF) -> DataFrame:
-    """Per-customer report: identity, age, orders, revenue, variety, lifespan, recency, order value."""
-    fact = star_from_source(spark, source_dir, as_of).fact_with(
-        customer_columns=("customer_id", "customer_number", "first_name", "last_name", "birthdate"))
-    rows = fact.where(F.col("customer_key").isNotNull())
-    per = rows.groupBy("customer_id").agg(
-        F.first("customer_number", ignorenulls=True).alias("customer_number"),
-        F.first(F.concat("first_name", F.lit(" "), "last_name"), ignorenulls=True).alias("customer_name"),
-        F.min("birthdate").alias("birthdate"),
+    """Per-customer report: identity, age, orders, revenue, variety, lifespan, recency, order value.
+
+    Measures are aggregated over the fact with numeric buffers only (a hash
+    aggregate); identity columns come from the small customer dimension,
+    joined to the per-customer result afterwards.
+    """
+    star = star_from_source(spark, source_dir, as_of)
+    fact = star.fact_with(customer_columns=("customer_id",))
+    per = fact.where(F.col("customer_key").isNotNull()).groupBy("customer_id").agg(
         F.countDistinct("order_number").alias("total_orders"),
         _sum_long("sales_amount").alias("total_sales"),
         _sum_long("quantity").alias("total_quantity"),
@@ -63,11 +65,16 @@ def customer_summary(spark: SparkSession, source_dir: str, as_of: str = AS_OF) -
         F.min("order_date").alias("first_order"),
         F.max("order_date").alias("last_order"),
     )
+    identity = star.dim_customer.rows.groupBy("customer_id").agg(
+        F.min("customer_number").alias("customer_number"),
+        F.min(F.concat("first_name", F.lit(" "), "last_name")).alias("customer_name"),
+        F.min("birthdate").alias("birthdate"))
+    joined = per.join(broadcast_if_small(identity, known_rows=star.dim_customer.count), "customer_id")
     ref = F.lit(as_of).cast("timestamp_ntz").cast("date")
     b = F.col("birthdate")
     before_birthday = (F.month(ref) < F.month(b)) | ((F.month(ref) == F.month(b)) & (F.dayofmonth(ref) < F.dayofmonth(b)))
     age = F.year(ref) - F.year(b) - F.when(before_birthday, 1).otherwise(0)
-    return per.select(
+    return joined.select(
         "customer_id", "customer_number", "customer_name",
         age.cast("int").alias("age"),
         "total_orders", "total_sales", "total_quantity", "total_products", "first_order", "last_order",
@@ -77,17 +84,16 @@ def customer_summary(spark: SparkSession, source_dir: str, as_of: str = AS_OF) -
     )
 
 
+def _product_attributes(star, columns) -> DataFrame:
+    dims = star.dim_product.rows.select("product_key", *columns)
+    return broadcast_if_small(dims, known_rows=star.dim_product.count)
+
+
 def product_summary(spark: SparkSession, source_dir: str, as_of: str = AS_OF) -> DataFrame:
     """Per-product report: attributes, orders, customers, revenue, quantity, sale dates, price."""
-    fact = star_from_source(spark, source_dir, as_of).fact_with(
-        ("product_number", "product_name", "category", "subcategory", "cost"), ("customer_id",))
-    rows = fact.where(F.col("product_key").isNotNull())
-    per = rows.groupBy("product_key").agg(
-        F.first("product_number", ignorenulls=True).alias("product_number"),
-        F.first("product_name", ignorenulls=True).alias("product_name"),
-        F.first("category", ignorenulls=True).alias("category"),
-        F.first("subcategory", ignorenulls=True).alias("subcategory"),
-        F.first("cost", ignorenulls=True).alias("cost"),
+    star = star_from_source(spark, source_dir, as_of)
+    fact = star.fact_with(customer_columns=("customer_id",))
+    per = fact.where(F.col("product_key").isNotNull()).groupBy("product_key").agg(
         F.countDistinct("order_number").alias("total_orders"),
         F.countDistinct("customer_id").alias("total_customers"),
         _sum_long("sales_amount").alias("total_sales"),
@@ -95,9 +101,13 @@ def product_summary(spark: SparkSession, source_dir: str, as_of: str = AS_OF) ->
         F.min("order_date").alias("first_sale"),
         F.max("order_date").alias("last_sale"),
     )
+    attrs = _product_attributes(star, ("product_number", "product_name", "category", "subcategory", "cost"))
     price = F.when(F.col("total_quantity") != 0,
                    F.col("total_sales").cast("double") / F.col("total_quantity").cast("double"))
-    return per.withColumn("avg_selling_price", price)
+    return per.join(attrs, "product_key").select(
+        "product_key", "product_number", "product_name", "category", "subcategory", "cost", "total_orders",
+        "total_customers", "total_sales", "total_quantity", "first_sale", "last_sale",
+        price.alias("avg_selling_price"))
 
 
 def running_monthly_sales(spark: SparkSession, source_dir: str, as_of: str = AS_OF) -> DataFrame:
@@ -122,11 +132,11 @@ def running_monthly_sales(spark: SparkSession, source_dir: str, as_of: str = AS_
 
 def product_year_over_year(spark: SparkSession, source_dir: str, as_of: str = AS_OF) -> DataFrame:
     """Yearly revenue per product against the previous year and the product's average year."""
-    fact = star_from_source(spark, source_dir, as_of).fact_with(("product_name",))
-    yearly = (fact.where(F.col("product_key").isNotNull() & F.col("order_date").isNotNull())
+    star = star_from_source(spark, source_dir, as_of)
+    yearly = (star.fact_sales.where(F.col("product_key").isNotNull() & F.col("order_date").isNotNull())
               .groupBy("product_key", F.year("order_date").alias("order_year"))
-              .agg(F.first("product_name", ignorenulls=True).alias("product_name"),
-                   _sum_long("sales_amount").alias("current_sales")))
+              .agg(_sum_long("sales_amount").alias("current_sales")))
+    yearly = yearly.join(_product_attributes(star, ("product_name",)), "product_key")
     by_year = Window.partitionBy("product_key").orderBy("order_year")
     prev_year = F.lag("order_year").over(by_year)
     prev_sales = F.when(prev_year == F.col("order_year") - 1, F.lag("current_sales").over(by_year))
@@ -159,21 +169,17 @@ def top_products(spark: SparkSession, source_dir: str, as_of: str = AS_OF, k: in
     (each partition keeps its best k); every product at or above it has rank
     at most k, so ranks are computed over that short list only.
     """
-    fact = star_from_source(spark, source_dir, as_of).fact_with(("product_number", "product_name"))
-    per = (fact.where(F.col("product_key").isNotNull())
+    star = star_from_source(spark, source_dir, as_of)
+    per = (star.fact_sales.where(F.col("product_key").isNotNull())
            .groupBy("product_key")
-           .agg(F.first("product_number", ignorenulls=True).alias("product_number"),
-                F.first("product_name", ignorenulls=True).alias("product_name"),
-                _sum_long("sales_amount").alias("total_sales"))
+           .agg(_sum_long("sales_amount").alias("total_sales"))
            .where(F.col("total_sales").isNotNull()))
     best = per.select("total_sales").orderBy(F.col("total_sales").desc()).limit(k).agg(F.min("total_sales")).first()[0]
-    if best is None:
-        return per.select(F.lit(None).cast("int").alias("rank"), "product_key", "product_number", "product_name",
-                          "total_sales").limit(0)
-    short = per.where(F.col("total_sales") >= F.lit(best))
+    columns = ["rank", "product_key", "product_number", "product_name", "total_sales"]
+    short = per.where(F.col("total_sales") >= F.lit(best)) if best is not None else per.limit(0)
+    short = short.join(_product_attributes(star, ("product_number", "product_name")), "product_key")
     rank = F.rank().over(Window.orderBy(F.col("total_sales").desc()))
-    return short.select(rank.cast("int").alias("rank"), "product_key", "product_number", "product_name",
-                        "total_sales")
+    return short.withColumn("rank", rank.cast("int")).select(*columns)
 
 
 def order_totals(spark: SparkSession, source_dir: str, as_of: str = AS_OF) -> DataFrame:

@@ -194,7 +194,7 @@ def publish_gold(wh: Warehouse) -> Star:
 
     The views recompute from the silver tables on every read.
     """
-    star = build_star(silver_tables(wh))
+    star = build_star(silver_tables(wh), materialize=False)
     publish_view(wh.spark, "dim_customer", star.dim_customer.rows, GOLD_COMMENTS["dim_customer"])
     publish_view(wh.spark, "dim_product", star.dim_product.rows, GOLD_COMMENTS["dim_product"])
     publish_view(wh.spark, "fact_sales", star.fact_sales, GOLD_COMMENTS["fact_sales"])

@@ -42,6 +42,7 @@ from strata.operators.joins import (
 )
 from strata.operators.rows import current_versions, drop_null_keys, stamp_load_time
 from strata.operators.windows import dedupe_latest, repair_validity, surrogate_key
+from strata.session import stage
 
 # ---------------------------------------------------------------- silver
 
@@ -149,6 +150,16 @@ class Dimension:
     rows: DataFrame
     count: int | None = None
 
+    def materialized(self) -> Dimension:
+        """The dimension computed once and written as Parquet to the shared checkpoint folder.
+
+        Later joins read the stored rows instead of recomputing the
+        deduplication, enrichment and numbering, and the exact row count,
+        observed during the write, lets joins decide whether to broadcast.
+        """
+        rows, count = stage(self.rows)
+        return Dimension(rows, count)
+
 # Customer ids per numbering bucket; a bucket is a contiguous id range.
 CUSTOMER_BUCKET_WIDTH = 65536
 # Leading characters of the product number that split one start date into buckets.
@@ -274,8 +285,16 @@ class Star:
                           tuple(product_columns), tuple(customer_columns), tuple(sales_columns))
 
 
-def build_star(silver: dict[str, DataFrame], max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> Star:
-    """Build both dimensions from the six silver tables; the fact is derived on demand."""
+def build_star(silver: dict[str, DataFrame], max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+               materialize: bool = True) -> Star:
+    """Build both dimensions from the six silver tables; the fact is derived on demand.
+
+    With ``materialize`` the dimensions are computed once and checkpointed,
+    so every later use reads them back; without it they stay lazy plans that
+    recompute on each read (as published views do).
+    """
     customers = dim_customer(silver["crm_cust_info"], silver["erp_cust_az12"], silver["erp_loc_a101"])
     products = dim_product(silver["crm_prd_info"], silver["erp_px_cat_g1v2"], max_broadcast_rows)
+    if materialize:
+        customers, products = customers.materialized(), products.materialized()
     return Star(customers, products, silver["crm_sales_details"], max_broadcast_rows)

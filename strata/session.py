@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -32,3 +34,18 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's shuffle parallelism, used as the default partition count."""
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
+def stage(df: DataFrame) -> tuple[DataFrame, int]:
+    """Write ``df`` once as Parquet to the shared checkpoint folder; return it read back and its rows.
+
+    Used for small intermediate results (dimensions, per-file verdicts) that
+    several later steps read: they are computed once, their exact size is
+    known (observed during the write) for broadcast decisions, and the lineage
+    of later jobs starts at the stored files, which survive lost executors.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/strata-stage-{uuid.uuid4().hex}"
+    obs = Observation(f"staged_rows_{uuid.uuid4().hex[:8]}")
+    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path), int(obs.get["rows"])

@@ -58,18 +58,23 @@ def parse_delimited(lines: DataFrame, line: str, schema: StructType, sep: str =
     optional minus and digits within the type's range).  Columns of rejected
     lines are NULL.  Other columns of ``lines`` are kept in front.
     """
-    fields = F.split(F.col(line), re.escape(sep), -1)
+    lines = lines.withColumn("_fields", F.split(F.col(line), re.escape(sep), -1))
+    fields = F.col("_fields")
     n = len(schema.fields)
     typed_cols, reason = [], F.when(F.size(fields) != n, F.lit("wrong field count"))
-    reason = reason.when(F.exists(fields, lambda x: F.length(x) > text_limit),
-                         F.lit(f"field over {text_limit} characters"))
+    lines = lines.select("*", *[_field(fields, i).alias(f"_raw{i}") for i in range(n)])
+    too_long = None
+    for i in range(n):
+        c = F.length(F.col(f"_raw{i}")) > text_limit
+        too_long = c if too_long is None else too_long | c
+    reason = reason.when(too_long, F.lit(f"field over {text_limit} characters"))
     for i, f in enumerate(schema.fields):
-        raw = _field(fields, i)
+        raw = F.col(f"_raw{i}")
         typed, ok = _convert(raw, f.dataType)
         empty = raw == F.lit("")
         reason = reason.when(~empty & ~ok, F.lit(f"{f.name} not a valid {f.dataType.simpleString()}"))
         typed_cols.append((f.name, F.when(empty, F.lit(None)).otherwise(typed).cast(f.dataType)))
-    keep = [c for c in lines.columns if c != line]
+    keep = [c for c in lines.columns if c not in (line, "_fields") and not c.startswith("_raw")]
     staged = lines.withColumn("reject_reason", reason)
     ok = F.col("reject_reason").isNull()
     return staged.select(*keep, *[F.when(ok, expr).alias(name) for name, expr in typed_cols],
