@@ -10,7 +10,6 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -118,22 +117,45 @@ def churn_pipeline() -> Pipeline:
     return Pipeline(stages=[assembler, scaler, model])
 
 
+def linear_score(model, features: list[str]) -> F.Column:
+    """The churn probability of a fitted scaler + logistic-regression pipeline as a column.
+
+    The standardisation and the logistic function are written out from the
+    fitted means, deviations, coefficients and intercept (a handful of
+    numbers), so scoring runs as plain generated code over the rows.
+    """
+    scaler, regression = model.stages[1], model.stages[2]
+    means, stds = scaler.mean.toArray(), scaler.std.toArray()
+    weights, intercept = regression.coefficients.toArray(), float(regression.intercept)
+    z = F.lit(intercept)
+    for name, mean, std, weight in zip(features, means, stds, weights):
+        if std > 0:
+            z = z + F.lit(float(weight)) * (F.col(name) - F.lit(float(mean))) / F.lit(float(std))
+    return F.lit(1.0) / (F.lit(1.0) + F.exp(-z))
+
+
 def churn_scores(spark: SparkSession, source_dir: str, as_of: str = AS_OF,
                  horizon_months: int = CHURN_HORIZON_MONTHS) -> DataFrame:
     """Each customer's probability of placing no order in the next ``horizon_months`` months.
 
     The model learns from history before a cutoff ``horizon_months`` before
     the last order (label: no order after the cutoff), then scores every
-    customer on features as of the last order date.
+    customer on features as of the last order date.  When the history holds
+    only one outcome, every customer gets that outcome's rate.
     """
     fact = star_from_source(spark, source_dir, as_of).fact_with(customer_columns=("customer_id",))
     orders = customer_orders(fact)
     training, last = churn_training_set(orders, horizon_months)
-    model = churn_pipeline().fit(_log_features(training))
+    training = _log_features(training)
+    rate = training.agg(F.avg("label")).first()[0]
     current = _log_features(rfm_features(orders, F.lit(last)))
-    scored = model.transform(current)
-    return scored.select("customer_id", "recency_days", "frequency", "monetary", "tenure_days",
-                         vector_to_array("probability")[1].alias("churn_probability"))
+    if rate is None or rate in (0.0, 1.0):
+        probability = F.lit(float(rate or 0.0))
+    else:
+        features = [f"log_{c}" for c in FEATURES]
+        probability = linear_score(churn_pipeline().fit(training), features)
+    return current.select("customer_id", "recency_days", "frequency", "monetary", "tenure_days",
+                          probability.alias("churn_probability"))
 
 
 def customer_segments(spark: SparkSession, source_dir: str, as_of: str = AS_OF, k: int = SEGMENTS,
