@@ -18,10 +18,10 @@ from strata.functions.cleanse import (
     fold,
     trim_text,
 )
-from strata.operators.joins import attach_dimension
+from strata.operators.joins import attach_dimension, enrich_lookup
 from strata.operators.profile import column_profile, repeated_keys, union_all
 from strata.operators.rows import drop_null_keys
-from strata.operators.windows import version_periods
+from strata.operators.windows import surrogate_key, version_periods
 from strata.plans.layers import silver_from_source
 from strata.plans.warehouse import build_star
 from strata.schemas import TABLE_ORDER
@@ -89,3 +89,25 @@ def sales_with_version(spark: SparkSession, source_dir: str, as_of: str = AS_OF)
     joined = attach_dimension(sales, versions, fold(sales["sls_prd_key"]), F.col("_pk"), extra=in_range)
     return joined.select("sls_ord_num", "sls_prd_key", F.col("sls_order_dt").alias("order_date"), "prd_id", "cat_id",
                          "version_cost", "version_start", "version_end")
+
+
+def product_version_history(spark: SparkSession, source_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Every product version with its repaired validity period and category attributes.
+
+    A type-2 view of the product master: one row per version (current or
+    not), numbered 1..N by product number and start date, with a flag for the
+    versions still current.
+    """
+    silver = silver_from_source(spark, source_dir, as_of)
+    versions = enrich_lookup(silver["crm_prd_info"], silver["erp_px_cat_g1v2"].select("id", "cat", "subcat",
+                                                                                       "maintenance"), "cat_id", "id")
+    rows = versions.select(
+        F.col("prd_id").alias("product_id"), F.col("prd_key").alias("product_number"),
+        F.col("prd_nm").alias("product_name"), F.col("cat").alias("category"),
+        F.col("subcat").alias("subcategory"), F.col("prd_cost").alias("cost"),
+        F.col("prd_start_dt").alias("valid_from"), F.col("prd_end_dt").alias("valid_to"),
+        F.col("prd_end_dt").isNull().alias("is_current"))
+    order = [fold("product_number").asc_nulls_first(), F.col("valid_from").asc_nulls_first(),
+             F.col("product_id").asc_nulls_first(), F.col("category").asc_nulls_first()]
+    keyed = surrogate_key(rows, order, "version_key", [F.substring(fold("product_number"), 1, 2)])
+    return keyed.select("version_key", *rows.columns)
