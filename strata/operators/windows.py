@@ -66,11 +66,13 @@ def surrogate_key(df: DataFrame, order: Sequence[Column], name: str, buckets: Se
     """
     bucket = F.struct(*[b.alias(f"_b{i}") for i, b in enumerate(buckets)])
     staged = df.withColumn("_bucket", bucket)
-    counts = staged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    numbered = staged.withColumn("_rn", F.row_number().over(Window.partitionBy("_bucket").orderBy(*order)))
+    # Bucket sizes come from the numbered rows, which are already partitioned by bucket, so the
+    # input is shuffled once; the running offsets are computed over one row per bucket.
+    counts = numbered.groupBy("_bucket").agg(F.max("_rn").alias("_n"))
     earlier = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(F.col("_bucket").alias("_ob"),
                             F.coalesce(F.sum("_n").over(earlier), F.lit(0)).cast("long").alias("_offset"))
-    numbered = staged.withColumn("_rn", F.row_number().over(Window.partitionBy("_bucket").orderBy(*order)))
     keyed = numbered.join(offsets, numbered["_bucket"].eqNullSafe(offsets["_ob"]), "inner")
     return keyed.select(*df.columns, (F.col("_offset") + F.col("_rn")).cast("long").alias(name))
 

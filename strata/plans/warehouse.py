@@ -7,6 +7,7 @@ load stamp.  Gold functions take silver tables and return the star schema:
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -296,5 +297,7 @@ def build_star(silver: dict[str, DataFrame], max_broadcast_rows: int = DEFAULT_B
     customers = dim_customer(silver["crm_cust_info"], silver["erp_cust_az12"], silver["erp_loc_a101"])
     products = dim_product(silver["crm_prd_info"], silver["erp_px_cat_g1v2"], max_broadcast_rows)
     if materialize:
-        customers, products = customers.materialized(), products.materialized()
+        # The two dimensions are independent jobs; submit them together so their stages share the cluster.
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            customers, products = pool.map(Dimension.materialized, (customers, products))
     return Star(customers, products, silver["crm_sales_details"], max_broadcast_rows)

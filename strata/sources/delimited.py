@@ -58,7 +58,9 @@ def parse_delimited(lines: DataFrame, line: str, schema: StructType, sep: str =
     optional minus and digits within the type's range).  Columns of rejected
     lines are NULL.  Other columns of ``lines`` are kept in front.
     """
-    lines = lines.withColumn("_fields", F.split(F.col(line), re.escape(sep), -1))
+    # Splitting is the costly step: produce the fields once per line as a generated column, so that
+    # filters on the reject reason are not rewritten to split the line again for every reference.
+    lines = lines.select("*", F.explode(F.array(F.split(F.col(line), re.escape(sep), -1))).alias("_fields"))
     fields = F.col("_fields")
     n = len(schema.fields)
     typed_cols, reason = [], F.when(F.size(fields) != n, F.lit("wrong field count"))

@@ -12,9 +12,11 @@ from strata.operators.graph import co_occurring_pairs, connected_components
 from strata.operators.merge import merge_lines
 from strata.operators.sketches import heavy_hitters, stratified_sample
 from strata.plans import estimates
+from strata.plans.feeds import cleansed_feed_lines, merge_feed_into_silver
 from strata.plans.layers import star_from_source
-from strata.schemas import FEED_LINES
-from strata.sources.feed import validate_feed
+from strata.schemas import FEED_LINES, SILVER
+from strata.sources.feed import FeedStoreTables, load_feed, read_loaded, validate_feed
+from strata.sources.tables import Warehouse, define_table, full_refresh, init_layers, scan_table
 
 T0 = dt.datetime(2024, 7, 2, 5, 0)
 HEADER = "sls_ord_num,sls_prd_key,sls_cust_id,sls_order_dt,sls_ship_dt,sls_due_dt,sls_sales,sls_quantity,sls_price"
@@ -136,3 +138,34 @@ def test_pairs_and_components_match_brute_force(spark):
                                   "u string, v string")
     comp = {r.node: (r.component, r.component_size) for r in connected_components(edges, "u", "v").collect()}
     assert comp == {**{n: ("A", 6) for n in "ABCDEF"}, "X": ("X", 2), "Y": ("X", 2)}
+
+
+def test_feed_load_appends_once_and_merge_is_idempotent(spark, scratch):
+    # Made-up delivery files: one good file, then a correction of its first line in a later file.
+    first = _file("sales_details_20240701_0000.csv", T0, ["SO1,AB-1,11000,20240701,20240705,20240710,10,1,10",
+                                                           "SO2,AB-2,11000,20240701,20240705,20240710,20,2,10"])
+    store = FeedStoreTables(f"{scratch}/feed")
+    lines = spark.createDataFrame(first, FEED_LINES)
+    load_feed(lines, store, "a")
+    load_feed(lines, store, "b")
+    assert read_loaded(spark, store).count() == 2
+    later = _file("sales_details_20240703_0000.csv", T0 + dt.timedelta(days=2),
+                  ["so1,ab-1 ,11000,20240701,20240705,20240710,30,3,10"])
+    load_feed(spark.createDataFrame(first + later, FEED_LINES), store, "c")
+    loaded = read_loaded(spark, store)
+    assert loaded.count() == 3
+
+    wh = Warehouse(spark, f"{scratch}/wh", prefix="feedmerge")
+    init_layers(wh)
+    define_table(wh, "silver", "crm_sales_details", SILVER["crm_sales_details"])
+    base = spark.createDataFrame([("SO1", "AB-1", 11000, dt.date(2024, 7, 1), None, None, 10, 1, 10, T0),
+                                  ("SO9", "AB-9", 11000, dt.date(2024, 6, 1), None, None, 5, 1, 5, T0)],
+                                 SILVER["crm_sales_details"])
+    full_refresh(wh, base, "silver", "crm_sales_details")
+    changes = cleansed_feed_lines(loaded)
+    assert merge_feed_into_silver(wh, changes) == 3
+    first_state = sorted(map(tuple, scan_table(wh, "silver", "crm_sales_details").collect()), key=str)
+    assert merge_feed_into_silver(wh, changes) == 3
+    assert sorted(map(tuple, scan_table(wh, "silver", "crm_sales_details").collect()), key=str) == first_state
+    so1 = [r for r in first_state if r[0].upper() == "SO1"]
+    assert len(so1) == 1 and so1[0][6] == 30
