@@ -132,3 +132,15 @@ def test_star_uses_no_python_and_prunes_columns(spark, sf001):
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     text = df._jdf.queryExecution().toString()
     assert "ReadSchema" in text or "FileScan" in text
+
+
+def test_salted_shuffle_join_equals_broadcast_join(spark, sf001):
+    from strata.plans.layers import silver_from_source
+    from strata.plans.warehouse import build_star, fact_sales
+
+    star = build_star(silver_from_source(spark, sf001, AS_OF))
+    broadcast = fact_sales(star.sales, star.dim_product, star.dim_customer)
+    shuffled = fact_sales(star.sales, star.dim_product, star.dim_customer, max_broadcast_rows=0)
+    plan = shuffled._jdf.queryExecution().executedPlan().toString()
+    assert "_salt_b" in plan
+    assert sorted(map(tuple, broadcast.collect()), key=str) == sorted(map(tuple, shuffled.collect()), key=str)
