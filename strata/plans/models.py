@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from strata import AS_OF_DEFAULT
 from strata.plans.layers import star_from_source
+from strata.session import stage
 
 AS_OF = AS_OF_DEFAULT
 CHURN_HORIZON_MONTHS = 6
@@ -144,9 +145,10 @@ def churn_scores(spark: SparkSession, source_dir: str, as_of: str = AS_OF,
     only one outcome, every customer gets that outcome's rate.
     """
     fact = star_from_source(spark, source_dir, as_of).fact_with(customer_columns=("customer_id",))
-    orders = customer_orders(fact)
+    # One row per (customer, order) is far smaller than the fact; store it once for the passes below.
+    orders, _ = stage(customer_orders(fact))
     training, last = churn_training_set(orders, horizon_months)
-    training = _log_features(training)
+    training, _ = stage(_log_features(training))
     rate = training.agg(F.avg("label")).first()[0]
     current = _log_features(rfm_features(orders, F.lit(last)))
     if rate is None or rate in (0.0, 1.0):
@@ -164,7 +166,8 @@ def customer_segments(spark: SparkSession, source_dir: str, as_of: str = AS_OF,
     fact = star_from_source(spark, source_dir, as_of).fact_with(customer_columns=("customer_id",))
     orders = customer_orders(fact)
     last = orders.agg(F.max("order_date")).first()[0]
-    feats = _log_features(rfm_features(orders, F.lit(last)))
+    # k-means passes over the features many times; store the one-row-per-customer table once.
+    feats, _ = stage(_log_features(rfm_features(orders, F.lit(last))))
     assembler = VectorAssembler(inputCols=["log_recency_days", "log_frequency", "log_monetary"],
                                 outputCol="raw_features")
     scaler = StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True)
