@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions.cleanse import fold
+from strata.session import shuffle_partitions, stage
 
 
 def dedupe_latest(df: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
@@ -33,6 +34,42 @@ def dedupe_latest(df: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
         .select(*df.columns)
 
 
+def next_in_group(df: DataFrame, group: Column, order: Sequence[str], value: str, name: str,
+                  num_partitions: int | None = None) -> DataFrame:
+    """Add ``name``: ``value`` of the next row of the same group in ``order`` (NULL first),
+    or NULL for a group's last row; like ``lead`` over a window partitioned by ``group``.
+
+    A window partitioned by the group would put a group holding a large share
+    of the rows into one task.  Instead the rows are range-partitioned on the
+    group and the order columns, so a large group is cut into consecutive
+    chunks on several partitions, and each row's chunk is stored with it
+    (under the shared checkpoint folder); ``lead`` runs per (group, chunk),
+    and the last row of each chunk takes the first row of the group's next
+    chunk from a small table with one row per (group, chunk).
+    """
+    spark = df.sparkSession
+    n = num_partitions or shuffle_partitions(spark)
+    sort = [F.col(c).asc_nulls_first() for c in order]
+    chunked = (df.withColumn("_group", group)
+               .repartitionByRange(n, F.col("_group").asc_nulls_first(), *sort)
+               .withColumn("_chunk", F.spark_partition_id()))
+    # Range bounds come from a sample, so the chunk of a row is fixed once by storing it; both
+    # uses below then read the same assignment, also when tasks are retried.
+    staged, _ = stage(chunked)
+    in_chunk = Window.partitionBy("_group", "_chunk").orderBy(*sort)
+    with_next = (staged.withColumn(name, F.lead(value).over(in_chunk))
+                 .withColumn("_chunk_last", F.lead(F.lit(True)).over(in_chunk).isNull()))
+    first_row = F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)], F.col(value).alias("_v"))
+    firsts = staged.groupBy("_group", "_chunk").agg(F.min(first_row).alias("_first"))
+    following = firsts.select(
+        F.col("_group").alias("_g"), F.col("_chunk").alias("_c"),
+        F.lead(F.col("_first._v")).over(Window.partitionBy("_group").orderBy("_chunk")).alias("_next_first"))
+    joined = with_next.join(following, with_next["_group"].eqNullSafe(following["_g"])
+                            & (with_next["_chunk"] == following["_c"]), "left")
+    filled = F.when(F.col("_chunk_last"), F.col("_next_first")).otherwise(F.col(name))
+    return joined.withColumn(name, filled).select(*df.columns, name)
+
+
 def repair_validity(df: DataFrame, key: str = "prd_key", start: str = "prd_start_dt",
                     end: str = "prd_end_dt", tiebreak: Sequence[str] = ("prd_id",)) -> DataFrame:
     """Repair inverted validity ranges: an end before its start becomes the day before
@@ -41,14 +78,13 @@ def repair_validity(df: DataFrame, key: str = "prd_key", start: str = "prd_start
 
     Versions are grouped by the stored key compared ignoring case and trailing
     spaces, and ordered by start with NULL first.  Returns ``df`` with ``end``
-    replaced by a date column.
+    replaced by a date column.  The next version is found with
+    ``next_in_group``, so a key with very many versions is not one task.
     """
-    w = Window.partitionBy(fold(key)).orderBy(F.col(start).asc_nulls_first(),
-                                              *[F.col(t).asc_nulls_first() for t in tiebreak])
-    next_start = F.lead(F.col(start)).over(w)
-    repaired = F.when(F.col(end) < F.col(start), F.date_sub(next_start.cast("date"), 1)) \
+    with_next = next_in_group(df, fold(key), [start, *tiebreak], start, "_next_start")
+    repaired = F.when(F.col(end) < F.col(start), F.date_sub(F.col("_next_start").cast("date"), 1)) \
         .otherwise(F.col(end).cast("date"))
-    return df.withColumn(end, repaired)
+    return with_next.withColumn(end, repaired).drop("_next_start")
 
 
 def surrogate_key(df: DataFrame, order: Sequence[Column], name: str, buckets: Sequence[Column]) -> DataFrame:

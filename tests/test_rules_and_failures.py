@@ -144,3 +144,17 @@ def test_salted_shuffle_join_equals_broadcast_join(spark, sf001):
     plan = shuffled._jdf.queryExecution().executedPlan().toString()
     assert "_salt_b" in plan
     assert sorted(map(tuple, broadcast.collect()), key=str) == sorted(map(tuple, shuffled.collect()), key=str)
+
+
+def test_next_in_group_matches_lead_when_one_group_dominates(spark):
+    from pyspark.sql import Window
+
+    from strata.operators.windows import next_in_group
+
+    rows = [("hot", i % 97, i) for i in range(3000)] + [("k%d" % (i % 13), i % 5, i) for i in range(200)] \
+        + [(None, 1, 10_000), (None, None, 10_001)]
+    df = spark.createDataFrame(rows, "g string, s int, id int")
+    got = next_in_group(df.repartition(5), F.col("g"), ["s", "id"], "s", "next_s", num_partitions=7)
+    w = Window.partitionBy("g").orderBy(F.col("s").asc_nulls_first(), F.col("id").asc_nulls_first())
+    want = df.withColumn("next_s", F.lead("s").over(w))
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
