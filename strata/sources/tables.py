@@ -57,7 +57,8 @@ def init_layers(wh: Warehouse, reset: bool = False) -> None:
     for layer in LAYERS:
         if reset:
             wh.spark.sql(f"DROP DATABASE IF EXISTS {wh.database(layer)} CASCADE")
-        wh.spark.sql(f"CREATE DATABASE IF NOT EXISTS {wh.database(layer)}")
+        wh.spark.sql(f"CREATE DATABASE IF NOT EXISTS {wh.database(layer)} "
+                     f"LOCATION '{wh.root.rstrip('/')}/{layer}/_database'")
 
 
 def _ddl_columns(schema: StructType) -> str:
