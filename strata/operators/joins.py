@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.cleanse import fold, text_key_as_id
+from strata.session import stage
 
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
@@ -40,11 +41,12 @@ def hot_keys(df: DataFrame, key: Column, fraction: float = 0.01, share: float =
              seed: int = 17) -> list:
     """Keys holding at least ``share`` of the rows of ``df``, estimated on a sample.
 
-    At most ``1 / share`` keys can qualify, so the list returned to the driver
+    The sampled key counts are stored once (one pass over the key column), and
+    at most ``1 / share`` keys can qualify, so the list returned to the driver
     is bounded whatever the size of ``df``.
     """
     sample = df.select(key.alias("_k")).sample(fraction=fraction, seed=seed)
-    totals = sample.groupBy("_k").agg(F.count(F.lit(1)).alias("_n"))
+    totals, _ = stage(sample.groupBy("_k").agg(F.count(F.lit(1)).alias("_n")))
     sampled_rows = totals.agg(F.sum("_n")).first()[0] or 0
     if not sampled_rows:
         return []

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.operators.joins import broadcast_if_small
+from strata.session import stage
 
 TWO_POW_64 = float(2 ** 64)
 
@@ -41,7 +42,7 @@ def heavy_hitters(df: DataFrame, key: Column, share: float = 0.01, sample_rows:
         return keyed.select("key", F.lit(0).cast("long").alias("count")).limit(0)
     fraction = min(1.0, sample_rows / n)
     sample = keyed.sample(fraction=fraction, seed=seed) if fraction < 1.0 else keyed
-    sampled = sample.groupBy("key").agg(F.count(F.lit(1)).alias("c"))
+    sampled, _ = stage(sample.groupBy("key").agg(F.count(F.lit(1)).alias("c")))
     sample_n = sampled.agg(F.sum("c")).first()[0] or 0
     candidates = sampled.where(F.col("c") >= F.lit(share / 2 * sample_n)).select("key")
     candidates = broadcast_if_small(candidates, int(4 / share) + 1)
