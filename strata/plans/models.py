@@ -175,3 +175,25 @@ def customer_segments(spark: SparkSession, source_dir: str, as_of: str = AS_OF,
     model = Pipeline(stages=[assembler, scaler, kmeans]).fit(feats)
     return model.transform(feats).select("customer_id", "recency_days", "frequency", "monetary",
                                          F.col("segment").cast("int").alias("segment"))
+
+
+def customer_lifetime_value(spark: SparkSession, source_dir: str, as_of: str = AS_OF,
+                            horizon_months: int = 12) -> DataFrame:
+    """Expected revenue per customer over the next ``horizon_months`` months.
+
+    The customer's order rate (orders per month of tenure, at least one
+    month), times the average order value, times the probability of staying
+    active from the churn model, over the horizon.
+    """
+    scores = churn_scores(spark, source_dir, as_of)
+    months = F.greatest(F.col("tenure_days").cast("double") / F.lit(30.4375), F.lit(1.0))
+    rate = F.col("frequency").cast("double") / months
+    value = F.col("monetary").cast("double") / F.col("frequency").cast("double")
+    return scores.select(
+        "customer_id",
+        rate.alias("orders_per_month"),
+        value.alias("avg_order_value"),
+        "churn_probability",
+        (rate * value * F.lit(float(horizon_months)) * (F.lit(1.0) - F.col("churn_probability")))
+        .alias("expected_revenue"),
+    )

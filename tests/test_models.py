@@ -60,3 +60,12 @@ def test_churn_scores_are_probabilities_and_rank_held_out_customers(spark, sf001
         scored = test.withColumn("p", models.linear_score(fitted, features))
         auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="p").evaluate(scored)
         assert auc > 0.6
+
+
+def test_lifetime_value_follows_its_parts(spark, sf001):
+    rows = models.customer_lifetime_value(spark, sf001).collect()
+    assert rows
+    for r in rows:
+        assert r.orders_per_month > 0 and r.avg_order_value >= 0
+        want = r.orders_per_month * r.avg_order_value * 12 * (1 - r.churn_probability)
+        assert abs(r.expected_revenue - want) < 1e-6 * max(1.0, want)
