@@ -12,7 +12,12 @@ from strata.operators.graph import co_occurring_pairs, connected_components
 from strata.operators.merge import merge_lines
 from strata.operators.sketches import heavy_hitters, stratified_sample
 from strata.plans import estimates
-from strata.plans.feeds import cleansed_feed_lines, merge_feed_into_silver
+from strata.plans.feeds import (
+    cleansed_feed_lines,
+    feed_file_verdicts,
+    merge_feed_into_silver,
+    quarantine_by_reason,
+)
 from strata.plans.layers import star_from_source
 from strata.schemas import FEED_LINES, SILVER
 from strata.sources.feed import FeedStoreTables, load_feed, read_loaded, validate_feed
@@ -169,3 +174,12 @@ def test_feed_load_appends_once_and_merge_is_idempotent(spark, scratch):
     assert sorted(map(tuple, scan_table(wh, "silver", "crm_sales_details").collect()), key=str) == first_state
     so1 = [r for r in first_state if r[0].upper() == "SO1"]
     assert len(so1) == 1 and so1[0][6] == 30
+
+
+def test_quarantine_report_accounts_for_every_held_back_line(spark, sf001):
+    report = quarantine_by_reason(spark, sf001).collect()
+    verdicts = feed_file_verdicts(spark, sf001).collect()
+    held_back = sum(v.data_lines - v.rows_loaded for v in verdicts)
+    assert sum(r.lines for r in report) == held_back
+    failed = {v.file_name for v in verdicts if v.status == "failed"}
+    assert failed == {r.file_name for r in report if r.reason == "file rejected"}
