@@ -3,8 +3,8 @@
 ``load_bronze`` and ``load_silver`` refresh their six tables in a fixed order
 and stop at the first failure; every table load appends one audit row
 (rows read, written and rejected, status, error message and SQL state, start
-time and duration).  Counts are observed metrics gathered during the write,
-so no table is read twice to count it.
+time and duration).  Rows written and rejected are observed metrics gathered
+during the write, so the data is not read a second time to count it.
 """
 
 from __future__ import annotations
@@ -174,11 +174,11 @@ def load_silver(wh: Warehouse, as_of: str = AS_OF_DEFAULT,
         source = bronze[table] if bronze is not None else scan_table(wh, "bronze", table)
 
         def work(record: TableLoad, table=table, source=source) -> None:
-            obs = Observation(f"silver_read_{table}_{time.monotonic_ns()}")
-            counted = source.observe(obs, F.count(F.lit(1)).alias("read"))
-            result = conform_schema(SILVER_BUILDERS[table](counted, as_of), SILVER[table])
+            # A count of a Parquet table reads only file footers; an observed count on the source
+            # would be summed over every job that scans it (range sampling scans it twice).
+            record.rows_read = source.count()
+            result = conform_schema(SILVER_BUILDERS[table](source, as_of), SILVER[table])
             record.rows_written = full_refresh(wh, result, "silver", table)
-            record.rows_read = int(obs.get["read"])
             record.rows_rejected = 0
 
         loads.append(_run_load(wh, "silver", table, work))

@@ -11,17 +11,23 @@ from __future__ import annotations
 from pathlib import Path
 
 SQL_DIR = Path(__file__).with_name("sql")
+# Statements of the streaming jobs sit beside their code and use the same layer definitions.
+STREAMING_SQL_DIR = Path(__file__).parent.parent / "streaming" / "sql"
 
 
 def available() -> list[str]:
     """Names of the jobs that have reference SQL."""
-    return sorted(p.stem for p in SQL_DIR.glob("*.sql") if p.stem != "layers")
+    files = [*SQL_DIR.glob("*.sql"), *STREAMING_SQL_DIR.glob("*.sql")]
+    return sorted(p.stem for p in files if p.stem != "layers")
 
 
 def reference_sql(job: str) -> str:
     """The full statement for ``job``: the layer definitions, then its SELECT."""
     layers = (SQL_DIR / "layers.sql").read_text()
-    body = (SQL_DIR / f"{job}.sql").read_text()
+    path = SQL_DIR / f"{job}.sql"
+    if not path.exists():
+        path = STREAMING_SQL_DIR / f"{job}.sql"
+    body = path.read_text()
     return "WITH " + _strip_comments(layers).strip() + "\n" + body.strip() + "\n"
 
 

@@ -43,6 +43,9 @@ def stage(df: DataFrame) -> tuple[DataFrame, int]:
     several later steps read: they are computed once, their exact size is
     known (observed during the write) for broadcast decisions, and the lineage
     of later jobs starts at the stored files, which survive lost executors.
+    The observed count is exact when the plan's last stage reads each row once;
+    a range repartition there samples its input in an extra job, which the
+    observation also counts, so callers staging such plans ignore the count.
     """
     spark = df.sparkSession
     path = f"{checkpoint_dir(spark).rstrip('/')}/strata-stage-{uuid.uuid4().hex}"
