@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.session import checkpoint_dir
+from strata.session import stage
 
 
 def co_occurring_pairs(baskets: DataFrame, basket: str, item: str, min_baskets: int) -> DataFrame:
@@ -28,35 +28,51 @@ def co_occurring_pairs(baskets: DataFrame, basket: str, item: str, min_baskets:
             .where(F.col("baskets_together") >= min_baskets))
 
 
-def connected_components(edges: DataFrame, src: str, dst: str, max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame, src: str, dst: str) -> DataFrame:
     """Label every node on an edge with the smallest node of its connected component.
 
-    Min-label propagation with pointer jumping: each round a node takes the
-    smallest label among itself and its neighbours, then the label of its
-    label.  Rounds stop when no label changes.  Each round's labels are
-    checkpointed to the shared checkpoint folder, which cuts the growing
-    lineage and survives the loss of executors.  Returns ``node``,
-    ``component`` and ``component_size``.
+    Contraction with random priorities: in each round every node points to its
+    neighbour of lowest priority if that is lower than its own, the pointers
+    are followed to their ends, and the edges are carried over to those ends.
+    A node keeps standing alone with probability one half at most, so the
+    graph halves from round to round and the number of rounds grows with the
+    logarithm of the nodes, whatever the shape of the graph; the loop ends
+    only when no edge is left.  Every round is stored in the shared checkpoint
+    folder, which cuts the lineage and survives the loss of executors.
+    Returns ``node``, ``component`` and ``component_size``.
     """
-    spark = edges.sparkSession
-    checkpoint_dir(spark)
-    e = edges.select(F.col(src).alias("u"), F.col(dst).alias("v")).where(F.col("u") != F.col("v"))
-    both = e.unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct()
-    both = both.checkpoint()
-    labels = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("c")) \
-        .select(F.col("u").alias("node"), "c").checkpoint()
-    for _ in range(max_rounds):
-        neighbour = both.join(labels.withColumnRenamed("node", "v"), "v") \
-            .groupBy("u").agg(F.min("c").alias("nc"))
-        step = labels.join(neighbour, labels["node"] == neighbour["u"], "left") \
-            .select("node", F.least(F.col("c"), F.coalesce(F.col("nc"), F.col("c"))).alias("c"))
-        hop = step.alias("a").join(step.alias("b"), F.col("a.c") == F.col("b.node"), "left") \
-            .select(F.col("a.node").alias("node"), F.least(F.col("a.c"), F.coalesce(F.col("b.c"), F.col("a.c"))).alias("c"))
-        hop = hop.checkpoint()
-        changed = hop.join(labels.withColumnRenamed("c", "old"), "node").where(F.col("c") != F.col("old")).limit(1).count()
-        labels = hop
-        if changed == 0:
-            break
-    sizes = labels.groupBy("c").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "c").select("node", F.col("c").alias("component"),
-                                          F.col("component_size").cast("long"))
+    pairs = edges.select(F.col(src).alias("u"), F.col(dst).alias("v")).where("u IS NOT NULL AND v IS NOT NULL")
+    loose, _ = stage(pairs.where("u != v").distinct())
+    ends, _ = stage(loose.select(F.explode(F.array("u", "v")).alias("node")).distinct()
+                    .select("node", F.col("node").alias("end")))
+    left, seed = loose.count(), 0
+    while left:
+        heads = _followed(_pointers(loose, seed))
+        loose, left = stage(loose.join(heads, loose["u"] == heads["node"]).select(F.col("head").alias("u"), "v")
+                            .join(heads, F.col("v") == heads["node"]).select("u", F.col("head").alias("v"))
+                            .where("u != v").select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v"))
+                            .distinct())
+        ends, _ = stage(ends.join(heads.withColumnRenamed("node", "end"), "end", "left")
+                        .select("node", F.coalesce("head", "end").alias("end")))
+        seed += 1
+    groups = ends.groupBy("end").agg(F.min("node").alias("component"), F.count(F.lit(1)).alias("component_size"))
+    return ends.join(groups, "end").select("node", "component", "component_size")
+
+
+def _pointers(pairs: DataFrame, seed: int) -> DataFrame:
+    """Each node with its neighbour of lowest priority, or with itself where its own is lower."""
+    both = pairs.unionByName(pairs.select(F.col("v").alias("u"), F.col("u").alias("v")))
+    ranked = both.groupBy(F.col("u").alias("node")).agg(F.min(F.struct(F.xxhash64(F.lit(seed), "v"), "v")).alias("low"))
+    own = F.struct(F.xxhash64(F.lit(seed), "node"), F.col("node").alias("v"))
+    return ranked.select("node", F.when(F.col("low") < own, F.col("low.v")).otherwise(F.col("node")).alias("head"))
+
+
+def _followed(pointers: DataFrame) -> DataFrame:
+    """Pointers replaced by the node at the end of their chain; each step doubles the distance covered."""
+    heads, _ = stage(pointers)
+    while True:
+        jump = heads.select(F.col("node").alias("head"), F.col("head").alias("next"))
+        further, _ = stage(heads.join(jump, "head").select("node", F.col("next").alias("head"), (F.col("next") != F.col("head")).alias("moved")))
+        heads = further.select("node", "head")
+        if not further.where("moved").limit(1).count():
+            return heads
