@@ -17,12 +17,13 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.labelled import HELD_OUT_FOLD, calibrate, labelled_sample, train_in_one_task
+from strata.llm.labelled import HELD_OUT_FOLD, calibrate, every, labelled_sample, train_in_one_task
 from strata.llm.text import byte_values, fold_of, read_table
 
 PER_CLASS = 3000  # most labelled documents learned from, for good and bad each
 DICTIONARY_BYTES = 64 << 10
 BLOCK_BYTES = 1000
+SMALLEST_DICTIONARY, FEWEST_BLOCKS = 1024, 16  # below these zstandard cannot build one
 LEVEL = 3
 GOOD_FROM = 0.3  # score from which a text counts as good
 
@@ -32,12 +33,13 @@ def blocks(text: bytes) -> list[bytes]:
 
 
 def build_dictionary(texts: list[bytes]) -> bytes:
-    """A dictionary of what recurs in ``texts``; a few short texts are taken as they are."""
+    """A dictionary of what recurs in ``texts``, smaller for fewer texts; a handful is taken as it is."""
     parts = [b for t in texts for b in blocks(t)]
     np.random.default_rng(5).shuffle(parts)
-    if sum(map(len, parts)) < 10 * DICTIONARY_BYTES:
-        return b"".join(parts)[:DICTIONARY_BYTES] or b" "
-    return zstandard.train_dictionary(DICTIONARY_BYTES, parts, level=LEVEL).as_bytes()
+    size = min(DICTIONARY_BYTES, sum(map(len, parts)) // 8)
+    if size < SMALLEST_DICTIONARY or len(parts) < FEWEST_BLOCKS:
+        return b"".join(parts) or b" "
+    return zstandard.train_dictionary(size, parts, level=LEVEL).as_bytes()
 
 
 class SizeDifference:
@@ -57,7 +59,7 @@ class SizeDifference:
 
 def fit_quality(texts: list[bytes], labels: np.ndarray, weights: np.ndarray, langs: list[str]) -> bytes:
     """Dictionaries from two thirds of the sample and a calibration on the rest, which they have not seen."""
-    kept_back = np.arange(len(texts)) % 3 == 2
+    kept_back = every(3, labels)
     good, bad = (build_dictionary([t for t, y, k in zip(texts, labels, kept_back, strict=True) if y == of and not k])
                  for of in (1, 0))
     difference = SizeDifference(good, bad)

@@ -55,6 +55,14 @@ SAMPLE = pa.schema([("doc_id", pa.string()), ("text", pa.string()), ("lang", pa.
                     ("weight", pa.float64())])
 
 
+def every(n: int, labels: np.ndarray) -> np.ndarray:
+    """Marks every ``n``-th text of each label."""
+    marked = np.zeros(len(labels), dtype=bool)
+    for value in np.unique(labels):
+        marked[np.flatnonzero(labels == value)[n - 1::n]] = True
+    return marked
+
+
 def calibrate(values: np.ndarray, labels: np.ndarray, weights: np.ndarray, steps: int = 50) -> tuple[float, float]:
     """Slope and offset that turn a value into the probability of label 1 by a logistic curve.
 

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.labelled import HELD_OUT_FOLD, calibrate, labelled_sample, train_in_one_task
+from strata.llm.labelled import HELD_OUT_FOLD, calibrate, every, labelled_sample, train_in_one_task
 from strata.llm.text import Numbers, byte_values, fold_of, read_table, runs, starts_of
 
 PER_CLASS = 2000  # most labelled documents learned from, for toxic and clean each
@@ -182,7 +182,7 @@ def language_threshold(scores: np.ndarray, labels: np.ndarray) -> float:
 
 def fit_toxicity(texts: list[bytes], labels: np.ndarray, weights: np.ndarray, langs: list[str]) -> bytes:
     """A network from three quarters of the sample; scale and thresholds from the rest, which it has not seen."""
-    kept_back = np.arange(len(texts)) % 4 == 3
+    kept_back = every(4, labels)
     rest = np.flatnonzero(kept_back)
     net = train_network([texts[i] for i in np.flatnonzero(~kept_back)], labels[~kept_back])
     held = [texts[i] for i in rest]
