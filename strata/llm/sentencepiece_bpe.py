@@ -9,14 +9,17 @@ produces.  Places from which no such sequence goes on are kept in a bit field,
 so none is tried twice.
 
 Texts are cut into segments that no piece can cross, mostly single words, and
-every distinct segment is encoded once per task.
+every distinct segment is encoded once per worker.
 """
 
 from __future__ import annotations
 
 import os
 import re
+import string
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import pairwise
 from pathlib import Path
 
 import ahocorasick
@@ -30,7 +33,7 @@ from strata.llm.text import byte_values, read_table, runs
 
 SPACE = "▁"  # how pieces write a space
 MODEL_FILE = "piece_bpe_32k.model"
-REMEMBERED_SEGMENTS = 300_000  # per task, for speed alone; at this size the memory starts afresh
+REMEMBERED_SEGMENTS = 1_200_000  # per worker, for speed alone; at this size the memory starts afresh
 BATCH_BYTES = 8 << 20
 
 
@@ -60,17 +63,22 @@ class PieceEncoder(dict):
         crossing = any(re.search(f"[^{SPACE}]{SPACE}", piece) for piece in self.pieces)
         lines = "" if any("\n" in piece for piece in self.pieces) else "\n"
         self.segments = re.compile("(?s).+" if crossing else f"{SPACE}*[^{SPACE}{lines}]+|{SPACE}+|\n+")
+        joined = {c for piece in self.pieces for last, c in pairwise(piece) if last.isalnum()}
+        apart = "".join(c for c in string.punctuation if c not in joined)  # signs that no piece holds after a letter
+        self.before_signs = re.compile(f"(?<=[^\\W_])(?=[{re.escape(apart)}])" if apart else "(?!)")
 
     def __missing__(self, segment: str) -> bytes:
-        ids: list[int] = []
-        for piece in self.split(segment):
-            known = self.pieces.get(piece)
-            ids += [self.byte_ids[b] for b in piece.encode()] if known is None else [known]
+        parts, ids = self.before_signs.split(segment), []
+        if len(parts) == 1:
+            for piece in self.split(segment):
+                known = self.pieces.get(piece)
+                ids += [self.byte_ids[b] for b in piece.encode()] if known is None else [known]
+        encoded = np.array(ids, dtype=np.int32).tobytes() if ids else b"".join([self[part] for part in parts])
         if len(self) >= REMEMBERED_SEGMENTS:
             self.clear()
         if len(self.fits) >= REMEMBERED_SEGMENTS:
             self.fits.clear()
-        self[segment] = encoded = np.array(ids, dtype=np.int32).tobytes()
+        self[segment] = encoded
         return encoded
 
     def encode(self, text: str) -> bytes:
@@ -121,6 +129,12 @@ class PieceEncoder(dict):
             parts[i:i + 2] = [parts[i] + parts[i + 1]]
 
 
+@lru_cache(maxsize=1)
+def encoder_of(model: bytes) -> PieceEncoder:
+    """The encoder of a model, with the segments that earlier tasks of the same worker have met."""
+    return PieceEncoder(model)
+
+
 def encode_texts(docs: DataFrame, text: str, model: bytes, decode: bool = False) -> DataFrame:
     """``docs`` with ``token_ids``, and with ``decoded_text`` if asked for.
 
@@ -131,7 +145,7 @@ def encode_texts(docs: DataFrame, text: str, model: bytes, decode: bool = False)
     kept = [c for c in docs.columns if c not in added]
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = PieceEncoder(model)
+        encoder = encoder_of(model)
         for batch in batches:
             texts = byte_values(batch.column("_text"))
             for a, b in runs([len(t) for t in texts], BATCH_BYTES):

@@ -18,11 +18,11 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from strata.llm.sentencepiece_bpe import PieceEncoder, load_model
+from strata.llm.sentencepiece_bpe import encoder_of, load_model
 from strata.llm.text import byte_values, read_table
 from strata.session import checkpoint_dir
 
@@ -61,7 +61,7 @@ def pack_sequences(docs: DataFrame, doc_id: str, text: str, model: bytes, length
     kind = docs.schema[doc_id].dataType.simpleString()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, place = PieceEncoder(model), TaskContext.get().partitionId(), 0
+        encoder, part, place = encoder_of(model), TaskContext.get().partitionId(), 0
         width = np.uint16 if encoder.processor.vocab_size() <= 1 << 16 else np.uint32
         stride, end = length * width().itemsize, np.array([encoder.processor.eos_id()], dtype=width).tobytes()
         held, inside = bytearray(), []
@@ -113,16 +113,17 @@ def write_training_order(sequences: DataFrame, folder: str, key: int = KEY, shar
     of each sequence, all ``tokens`` one after the other, and the documents of
     every slot.  All shards but the last hold equally many sequences.
     """
-    parts = sequences.groupBy("part").agg(F.count(F.lit(1)).alias("n"))
-    before = F.sum("n").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
-    starts = parts.select("part", F.coalesce(before, F.lit(0)).alias("start"))  # one row per writing task
-    total, stride = sequences.agg(F.count(F.lit(1)), F.max(F.length("tokens"))).first()
-    per_shard = max(1, shard_bytes // (stride or 1))
+    parts = sequences.groupBy("part").agg(F.count(F.lit(1)).alias("n"), F.max(F.length("tokens")).alias("stride")) \
+        .orderBy("part").toPandas()  # one row for each task that packed sequences
+    starts = np.zeros(parts["part"].max() + 1 if len(parts) else 1, dtype=np.int64)
+    starts[parts["part"]] = parts["n"].cumsum() - parts["n"]
+    total, stride = int(parts["n"].sum()), int(parts["stride"].max() if len(parts) else 1)
+    per_shard = max(1, shard_bytes // stride)
     shards = max(1, -(-total // per_shard))
 
     @F.pandas_udf(LongType())
-    def slot(places: pd.Series) -> pd.Series:
-        return pd.Series(permuted(places.to_numpy(), total, key))
+    def slot(part: pd.Series, place: pd.Series) -> pd.Series:
+        return pd.Series(permuted(starts[part] + place.to_numpy(), total, key))
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, tokens, ids, kind = -1, [], [], None
@@ -146,7 +147,7 @@ def write_training_order(sequences: DataFrame, folder: str, key: int = KEY, shar
 
     kind = sequences.schema["doc_ids"].dataType.simpleString()
     ranges = min(shards, max(1, int(sequences.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
-    placed = sequences.join(starts, "part").select(slot(F.col("start") + F.col("place")).alias("slot"), "tokens", "doc_ids")
+    placed = sequences.select(slot("part", "place").alias("slot"), "tokens", "doc_ids")
     by_range = placed.repartitionById(ranges, F.expr(f"cast((slot div {per_shard}) * {ranges} div {shards} as int)"))
     by_range.sortWithinPartitions("slot") \
         .mapInArrow(assemble, f"shard long, first_slot long, stride int, tokens binary, doc_ids array<{kind}>") \
