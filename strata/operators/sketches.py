@@ -1,8 +1,6 @@
 """Estimators and samplers: heavy hitters, stratified samples, seeded random keys.
 
-Heavy hitters are found on a bounded sample and then counted exactly over all
-rows, so the result never misses a frequent key and its counts are exact; the
-sample only limits how many candidates are counted.  Stratified samples draw
+Heavy hitters are counted over all rows.  Stratified samples draw
 an exact number of rows per stratum without moving a whole stratum into one
 task: a seeded random key pre-filters each stratum to a little over its quota
 before the per-stratum ranking.
@@ -25,29 +23,16 @@ def uniform_key(seed: int, *cols: Column) -> Column:
     return (h + F.lit(TWO_POW_64 / 2)) / F.lit(TWO_POW_64)
 
 
-def heavy_hitters(df: DataFrame, key: Column, share: float = 0.01, sample_rows: int = 200_000,
-                  seed: int = 7) -> DataFrame:
-    """Keys holding at least ``share`` of the non-NULL keys of ``df``, with exact counts.
+def heavy_hitters(df: DataFrame, key: Column, share: float = 0.01) -> DataFrame:
+    """Keys holding at least ``share`` of the non-NULL keys of ``df``, with their counts.
 
-    A sample of about ``sample_rows`` rows proposes candidates (keys above
-    half the share in the sample, at most ``2 / share`` of them); the
-    candidates are then counted over every row.  Keys returned hold at least
-    three quarters of ``share``; every key at or above ``share`` is returned
-    unless the sample misses it, which for a share of one percent and the
-    default sample size has negligible probability.
+    All rows are counted, in each task first, so one pass and a small shuffle
+    are enough and no key can be missed.
     """
-    keyed = df.select(key.alias("key")).where(F.col("key").isNotNull())
-    n = keyed.count()
-    if n == 0:
-        return keyed.select("key", F.lit(0).cast("long").alias("count")).limit(0)
-    fraction = min(1.0, sample_rows / n)
-    sample = keyed.sample(fraction=fraction, seed=seed) if fraction < 1.0 else keyed
-    sampled, _ = stage(sample.groupBy("key").agg(F.count(F.lit(1)).alias("c")))
-    sample_n = sampled.agg(F.sum("c")).first()[0] or 0
-    candidates = sampled.where(F.col("c") >= F.lit(share / 2 * sample_n)).select("key")
-    candidates = broadcast_if_small(candidates, int(4 / share) + 1)
-    exact = keyed.join(candidates, "key", "left_semi").groupBy("key").agg(F.count(F.lit(1)).alias("count"))
-    return exact.where(F.col("count") >= F.lit(0.75 * share * n)).select("key", F.col("count").cast("long"))
+    counts, _ = stage(df.select(key.alias("key")).where(F.col("key").isNotNull()).groupBy("key")
+                      .agg(F.count(F.lit(1)).alias("count")))
+    total = counts.agg(F.sum("count")).first()[0] or 0
+    return counts.where(F.col("count") >= share * total)
 
 
 def stratified_sample(df: DataFrame, stratum: str, fraction: float, seed: int,
@@ -77,7 +62,7 @@ def stratified_sample(df: DataFrame, stratum: str, fraction: float, seed: int,
         kept = cut.groupBy(F.col(stratum).alias("_s")).agg(F.count(F.lit(1)).alias("_kept"))
         short = (sizes.join(kept, sizes["_s"].eqNullSafe(kept["_s"]), "left")
                  .where(F.coalesce(F.col("_kept"), F.lit(0)) < F.col("_k")).limit(1).count())
-        if short == 0 or margin > 1e6:
+        if short == 0:
             break
         margin *= 10
     rank = F.row_number().over(Window.partitionBy(stratum).orderBy("_r", *cols))

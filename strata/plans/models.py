@@ -6,6 +6,7 @@ Spark ML estimators that train on the distributed feature tables.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata import AS_OF_DEFAULT
-from strata.plans.layers import star_from_source
+from strata.plans.layers import silver_from_source, star_from_source
 from strata.session import stage
 
 AS_OF = AS_OF_DEFAULT
@@ -71,12 +72,18 @@ def category_forecast(spark: SparkSession, source_dir: str, as_of: str = AS_OF)
     return linear_trend_forecast(monthly_category_revenue(fact))
 
 
-def customer_orders(fact: DataFrame) -> DataFrame:
-    """One row per (customer, order): order date and revenue, from fact rows with both keys dated."""
-    return (fact.where(F.col("customer_key").isNotNull() & F.col("order_date").isNotNull())
-            .groupBy("customer_id", "order_number")
-            .agg(F.min("order_date").alias("order_date"),
-                 F.sum(F.coalesce(F.col("sales_amount"), F.lit(0)).cast("long")).alias("revenue")))
+def customer_orders(silver: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per (customer, order): order date and revenue, from dated sales lines of known customers.
+
+    Silver lines are used because the star repeats a line for every matching
+    dimension row, which would count its revenue more than once.
+    """
+    known = silver["crm_cust_info"].select(F.col("cst_id").alias("customer_id"))
+    lines = silver["crm_sales_details"].where(F.col("sls_order_dt").isNotNull()).withColumnRenamed("sls_cust_id", "customer_id")
+    return (lines.join(known, "customer_id", "left_semi")
+            .groupBy("customer_id", F.col("sls_ord_num").alias("order_number"))
+            .agg(F.min("sls_order_dt").alias("order_date"),
+                 F.sum(F.coalesce(F.col("sls_sales"), F.lit(0)).cast("long")).alias("revenue")))
 
 
 def rfm_features(orders: DataFrame, as_of_date) -> DataFrame:
@@ -144,9 +151,8 @@ def churn_scores(spark: SparkSession, source_dir: str, as_of: str = AS_OF,
     customer on features as of the last order date.  When the history holds
     only one outcome, every customer gets that outcome's rate.
     """
-    fact = star_from_source(spark, source_dir, as_of).fact_with(customer_columns=("customer_id",))
     # One row per (customer, order) is far smaller than the fact; store it once for the passes below.
-    orders, _ = stage(customer_orders(fact))
+    orders, _ = stage(customer_orders(silver_from_source(spark, source_dir, as_of)))
     training, last = churn_training_set(orders, horizon_months)
     training, _ = stage(_log_features(training))
     rate = training.agg(F.avg("label")).first()[0]
@@ -163,8 +169,7 @@ def churn_scores(spark: SparkSession, source_dir: str, as_of: str = AS_OF,
 def customer_segments(spark: SparkSession, source_dir: str, as_of: str = AS_OF, k: int = SEGMENTS,
                       seed: int = SEED) -> DataFrame:
     """k-means segments of customers by recency, frequency and revenue (log-scaled, standardised)."""
-    fact = star_from_source(spark, source_dir, as_of).fact_with(customer_columns=("customer_id",))
-    orders = customer_orders(fact)
+    orders = customer_orders(silver_from_source(spark, source_dir, as_of))
     last = orders.agg(F.max("order_date")).first()[0]
     # k-means passes over the features many times; store the one-row-per-customer table once.
     feats, _ = stage(_log_features(rfm_features(orders, F.lit(last))))

@@ -116,35 +116,35 @@ GOLD_COMMENTS = {
     "dim_customer": {
         "customer_key": "Surrogate key of the customer row, 1..N in customer id order.",
         "customer_id": "CRM customer id.",
-        "customer_number": "CRM customer number used for tracking and reference.",
-        "first_name": "First name as recorded in the CRM, outer spaces removed.",
-        "last_name": "Last or family name as recorded in the CRM, outer spaces removed.",
-        "country": "Country of residence from the ERP; NULL when the ERP has no location.",
+        "customer_number": "The CR number printed on the customer's papers.",
+        "first_name": "Given name without outer spaces.",
+        "last_name": "Surname without outer spaces.",
+        "country": "Where the ERP places the customer; NULL if it has no entry.",
         "marital_status": "Marital status: Married, Single or N/A.",
         "gender": "Gender from the CRM, else from the ERP, else N/A.",
         "birthdate": "Birth date from the ERP; NULL when unknown or in the future.",
-        "create_date": "Date the customer record was created in the CRM.",
+        "create_date": "Day on which the CRM stored the version used here.",
     },
     "dim_product": {
         "product_key": "Surrogate key of the current product version, 1..N by start date and number.",
         "product_id": "CRM id of the product version.",
         "product_number": "Product number, the product key without its category part.",
-        "product_name": "Descriptive product name.",
+        "product_name": "Name as the CRM shows it.",
         "category_id": "Category id derived from the product key.",
-        "category": "Broad product category from the ERP.",
-        "subcategory": "Detailed product subcategory from the ERP.",
-        "cost": "Base cost in whole currency units; 0 when unknown.",
+        "category": "Top level of the ERP's product tree.",
+        "subcategory": "Second level of the ERP's product tree.",
+        "cost": "What one unit costs the company; 0 when unknown.",
         "product_line": "Product line: Mountain, Road, Other Sales, Touring or N/A.",
-        "maintenance": "Whether the product needs maintenance, as the ERP records it.",
-        "start_date": "Date the product version became available.",
+        "maintenance": "Yes or No: is servicing offered for the product?",
+        "start_date": "First day on which this version was valid.",
     },
     "fact_sales": {
         "order_number": "Sales order number.",
         "product_key": "Surrogate key of the product sold; NULL when no current version matches.",
         "customer_key": "Surrogate key of the buying customer; NULL when the customer is unknown.",
-        "order_date": "Date the order was placed.",
-        "shipping_date": "Date the order line was shipped.",
-        "due_date": "Date payment for the order line was due.",
+        "order_date": "Day the customer ordered.",
+        "shipping_date": "Day the goods left.",
+        "due_date": "Last day for paying the line.",
         "sales_amount": "Line amount in whole currency units, repaired from quantity and price.",
         "quantity": "Units ordered on the line.",
         "price": "Unit price in whole currency units, repaired when missing or negative.",

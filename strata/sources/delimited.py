@@ -24,7 +24,8 @@ from pyspark.sql.types import (
 
 from strata.schemas import TEXT_LIMIT
 
-INTEGER_TEXT = r"^-?[0-9]+$"
+INTEGER_TEXT = r"^-?[0-9]+\z"
+TIMESTAMP_TEXT = r"^\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
 
 
 def _field(fields: Column, i: int) -> Column:
@@ -40,8 +41,8 @@ def _convert(raw: Column, data_type) -> tuple[Column, Column]:
         typed = F.try_to_date(raw, "yyyy-MM-dd")
         return typed, typed.isNotNull()
     if isinstance(data_type, TimestampNTZType):
-        typed = F.try_to_timestamp(raw, F.lit("yyyy-MM-dd HH:mm:ss")).cast("timestamp_ntz")
-        return typed, typed.isNotNull()
+        typed = raw.try_cast("timestamp_ntz")  # read as written, whatever the session's time zone
+        return typed, raw.rlike(TIMESTAMP_TEXT) & typed.isNotNull()
     if isinstance(data_type, StringType):
         return raw, F.lit(True)
     typed = raw.try_cast(data_type.simpleString())

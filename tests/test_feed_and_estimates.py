@@ -97,10 +97,10 @@ def test_distinct_customers_within_five_percent(spark, sf001):
 def test_heavy_hitters_match_brute_force(spark):
     keys = ["hot"] * 300 + ["warm"] * 30 + [f"k{i}" for i in range(1000)] + [None] * 50
     df = spark.createDataFrame([(k,) for k in keys], "k string")
-    got = {r.key: r["count"] for r in heavy_hitters(df, F.col("k"), share=0.01, sample_rows=500).collect()}
+    got = {r.key: r["count"] for r in heavy_hitters(df, F.col("k"), share=0.01).collect()}
     n = len([k for k in keys if k is not None])
     assert got["hot"] == 300 and got["warm"] == 30
-    assert all(c >= 0.005 * n for c in got.values())
+    assert all(c >= 0.01 * n for c in got.values())
 
 
 def test_quantiles_within_rank_error(spark, sf001):

@@ -9,7 +9,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from strata.plans import models
-from strata.plans.layers import star_from_source
+from strata.plans.layers import silver_from_source, star_from_source
 
 
 def test_linear_trend_matches_least_squares(spark):
@@ -50,8 +50,7 @@ def test_churn_scores_are_probabilities_and_rank_held_out_customers(spark, sf001
     scores = models.churn_scores(spark, sf001)
     probs = [r.churn_probability for r in scores.collect()]
     assert probs and all(0.0 <= p <= 1.0 for p in probs)
-    fact = star_from_source(spark, sf001).fact_with(customer_columns=("customer_id",))
-    orders = models.customer_orders(fact)
+    orders = models.customer_orders(silver_from_source(spark, sf001))
     training, _ = models.churn_training_set(orders)
     train, test = models._log_features(training).randomSplit([0.7, 0.3], seed=11)
     if train.select("label").distinct().count() == 2 and test.select("label").distinct().count() == 2:
