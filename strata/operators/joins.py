@@ -2,7 +2,7 @@
 
 Two strategies are used for attaching a dimension to a large table:
 
-* ``broadcast_if_small`` broadcasts the dimension only after a bounded count
+* ``broadcast_if_small`` broadcasts the dimension only after a count
   has shown that it holds at most ``max_rows`` rows; otherwise the join
   shuffles both sides.
 * ``left_join_salted`` handles the shuffle case when a few join keys carry a
@@ -20,14 +20,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.cleanse import fold, text_key_as_id
-from strata.session import stage
+from strata.session import shuffle_partitions, stage
 
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
 def row_count_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` holds at most ``max_rows`` rows; stops counting past the bound."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    """True when ``df`` holds at most ``max_rows`` rows."""
+    return df.count() <= max_rows
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
@@ -37,14 +37,17 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
     return F.broadcast(df) if small else df
 
 
-def hot_keys(df: DataFrame, key: Column, fraction: float = 0.01, share: float = 0.01,
+def hot_keys(df: DataFrame, key: Column, fraction: float = 0.01, share: float | None = None,
              seed: int = 17) -> list:
     """Keys holding at least ``share`` of the rows of ``df``, estimated on a sample.
 
+    By default that is half of what an even shuffle gives one task, and never
+    more than one row in 200.
     The sampled key counts are stored once (one pass over the key column), and
     at most ``1 / share`` keys can qualify, so the list returned to the driver
     is bounded whatever the size of ``df``.
     """
+    share = share or min(0.005, 0.5 / shuffle_partitions(df.sparkSession))
     sample = df.select(key.alias("_k")).sample(fraction=fraction, seed=seed)
     totals, _ = stage(sample.groupBy("_k").agg(F.count(F.lit(1)).alias("_n")))
     sampled_rows = totals.agg(F.sum("_n")).first()[0] or 0
@@ -58,19 +61,15 @@ def left_join_salted(big: DataFrame, small: DataFrame, big_key: Column, small_ke
                      hot: Sequence, salt: int = 32, extra: Column | None = None) -> DataFrame:
     """Left outer equi-join of ``big`` to ``small`` with hot keys spread over ``salt`` tasks.
 
-    Rows of ``big`` whose key is hot get a salt from a hash of the row; rows of
-    ``small`` with a hot key are replicated once per salt value, the others
-    keep salt 0.  ``extra`` is an optional further join condition.  Results
+    Rows of ``big`` whose key is hot or NULL get a salt from a hash of the row;
+    rows of ``small`` with a hot key are replicated once per salt value, the
+    others keep salt 0.  ``extra`` is an optional further join condition.  Results
     equal the plain left join.
     """
-    if not hot:
-        cond = big_key == small_key
-        return big.join(small, cond if extra is None else cond & extra, "left")
-    hot_list = F.array(*[F.lit(h) for h in hot])
-    big_salt = F.when(F.array_contains(hot_list, big_key),
-                      F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), F.lit(salt))).otherwise(F.lit(0))
-    small_salts = F.when(F.array_contains(hot_list, small_key), F.sequence(F.lit(0), F.lit(salt - 1))) \
-        .otherwise(F.array(F.lit(0)))
+    spread = big_key.isNull() | big_key.isin(*hot) if hot else big_key.isNull()
+    big_salt = F.when(spread, F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), F.lit(salt))).otherwise(F.lit(0))
+    one = F.array(F.lit(0))
+    small_salts = F.when(small_key.isin(*hot), F.sequence(F.lit(0), F.lit(salt - 1))).otherwise(one) if hot else one
     b = big.withColumn("_salt_b", big_salt.cast("int"))
     s = small.withColumn("_salt_s", F.explode(small_salts))
     cond = (big_key == small_key) & (F.col("_salt_b") == F.col("_salt_s"))
@@ -132,16 +131,19 @@ def resolve_keys(sales: DataFrame, dim_product: DataFrame, dim_customer: DataFra
                             customer_rows, max_broadcast_rows).drop("_cid")
 
 
-def find_orphans(fact: DataFrame, dim_customer: DataFrame, dim_product: DataFrame) -> DataFrame:
+def without_dimension() -> Column:
+    """Whether a fact row found no customer or no product."""
+    return F.col("customer_key").isNull() | F.col("product_key").isNull()
+
+
+def find_orphans(fact: DataFrame, fact_columns: Sequence[str], customer_columns: Sequence[str],
+                 product_columns: Sequence[str]) -> DataFrame:
     """Fact rows missing either dimension, beside the columns of the dimension rows they reach.
 
-    The fact rows are filtered first, so the dimensions are joined only to the
-    (usually few) orphans.  The dimension keys come back as ``dim_customer_key``
-    and ``dim_product_key``.
+    ``fact`` carries the named columns of both dimensions already, so this is
+    a filter and needs no join.  The dimension keys come back as
+    ``dim_customer_key`` and ``dim_product_key``.
     """
-    orphans = fact.where(F.col("customer_key").isNull() | F.col("product_key").isNull())
-    c = dim_customer.withColumnRenamed("customer_key", "dim_customer_key")
-    p = dim_product.withColumnRenamed("product_key", "dim_product_key")
-    joined = orphans.join(c, orphans["customer_key"] == c["dim_customer_key"], "left") \
-        .join(p, orphans["product_key"] == p["dim_product_key"], "left")
-    return joined.select(*fact.columns, *c.columns, *p.columns)
+    return fact.where(without_dimension()).select(
+        *fact_columns, F.col("customer_key").alias("dim_customer_key"), *customer_columns,
+        F.col("product_key").alias("dim_product_key"), *product_columns)

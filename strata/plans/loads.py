@@ -19,10 +19,11 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from strata import AS_OF_DEFAULT
-from strata.operators.joins import find_orphans
+from strata.operators.joins import without_dimension
+from strata.plans.gold_views import GOLD_VIEWS, publish_gold
 from strata.plans.star import cleansed_products
-from strata.plans.warehouse import SILVER_BUILDERS, Star, build_star
-from strata.schemas import BRONZE, GOLD_COMMENTS, SILVER, SOURCE_FILES, TABLE_ORDER
+from strata.plans.warehouse import SILVER_BUILDERS
+from strata.schemas import BRONZE, SILVER, SOURCE_FILES, TABLE_ORDER
 from strata.sources.delimited import read_delimited
 from strata.sources.extracts import read_extracts
 from strata.sources.tables import (
@@ -33,7 +34,6 @@ from strata.sources.tables import (
     fresh_warehouse,
     full_refresh,
     init_layers,
-    publish_view,
     scan_table,
 )
 
@@ -110,7 +110,13 @@ def _run_load(wh: Warehouse, batch: str, table: str, work: Callable[[TableLoad],
 
 
 def ensure_tables(wh: Warehouse) -> None:
-    """Create the layer databases and any missing bronze and silver table."""
+    """Create the layer databases and any missing bronze and silver table.
+
+    Impossible dates and overflowing amounts must fail a load, which Spark
+    does only in ANSI mode, so a session without it is refused.
+    """
+    if wh.spark.conf.get("spark.sql.ansi.enabled") != "true":
+        raise LoadError("loads need spark.sql.ansi.enabled=true, or bad dates and amounts would pass unseen")
     init_layers(wh, reset=False)
     for table in TABLE_ORDER:
         ensure_table(wh, "bronze", table, BRONZE[table])
@@ -185,34 +191,17 @@ def load_silver(wh: Warehouse, as_of: str = AS_OF_DEFAULT,
     return loads
 
 
-def silver_tables(wh: Warehouse) -> dict[str, DataFrame]:
-    return {t: scan_table(wh, "silver", t) for t in TABLE_ORDER}
-
-
-def publish_gold(wh: Warehouse) -> Star:
-    """Publish dim_customer, dim_product and fact_sales as views over silver, with column comments.
-
-    The views recompute from the silver tables on every read.
-    """
-    star = build_star(silver_tables(wh), materialize=False)
-    publish_view(wh.spark, "dim_customer", star.dim_customer.rows, GOLD_COMMENTS["dim_customer"])
-    publish_view(wh.spark, "dim_product", star.dim_product.rows, GOLD_COMMENTS["dim_product"])
-    publish_view(wh.spark, "fact_sales", star.fact_sales, GOLD_COMMENTS["fact_sales"])
-    return star
-
-
 def warehouse_counts(wh: Warehouse) -> DataFrame:
     """Row counts of every bronze and silver table and gold view, plus the orphan check."""
-    spark = wh.spark
     parts = []
     for layer in ("bronze", "silver"):
         for table in TABLE_ORDER:
             parts.append(scan_table(wh, layer, table).agg(F.count(F.lit(1)).alias("row_count"))
                          .select(F.lit(layer).alias("layer"), F.lit(table).alias("table_name"), "row_count"))
-    for view in ("dim_customer", "dim_product", "fact_sales"):
-        parts.append(spark.table(view).agg(F.count(F.lit(1)).alias("row_count"))
+    for view in GOLD_VIEWS:
+        parts.append(scan_table(wh, "gold", view).agg(F.count(F.lit(1)).alias("row_count"))
                      .select(F.lit("gold").alias("layer"), F.lit(view).alias("table_name"), "row_count"))
-    orphans = find_orphans(spark.table("fact_sales"), spark.table("dim_customer"), spark.table("dim_product"))
+    orphans = scan_table(wh, "gold", "fact_sales").where(without_dimension())
     parts.append(orphans.agg(F.count(F.lit(1)).alias("row_count"))
                  .select(F.lit("check").alias("layer"), F.lit("orphans").alias("table_name"), "row_count"))
     out = parts[0]
@@ -274,19 +263,20 @@ def _published(spark: SparkSession, source_dir: str, as_of: str) -> Warehouse:
 
 def published_gold_views(spark: SparkSession, source_dir: str, as_of: str = AS_OF_DEFAULT) -> DataFrame:
     """Publish the gold views over a fresh silver load; rows and columns of each view."""
-    _published(spark, source_dir, as_of)
-    parts = [spark.table(v).agg(F.count(F.lit(1)).alias("row_count"))
-             .select(F.lit(v).alias("view_name"), "row_count", F.lit(len(spark.table(v).columns)).alias("column_count"))
-             for v in ("dim_customer", "dim_product", "fact_sales")]
+    wh = _published(spark, source_dir, as_of)
+    views = {v: scan_table(wh, "gold", v) for v in GOLD_VIEWS}
+    parts = [rows.agg(F.count(F.lit(1)).alias("row_count"))
+             .select(F.lit(v).alias("view_name"), "row_count", F.lit(len(rows.columns)).alias("column_count"))
+             for v, rows in views.items()]
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
 def published_view_columns(spark: SparkSession, source_dir: str, as_of: str = AS_OF_DEFAULT) -> DataFrame:
     """Publish the gold views and list every view column with its type and whether it has a comment."""
-    _published(spark, source_dir, as_of)
+    wh = _published(spark, source_dir, as_of)
     rows = []
-    for view in ("dim_customer", "dim_product", "fact_sales"):
-        for pos, col in enumerate(spark.catalog.listColumns(view), start=1):
+    for view in GOLD_VIEWS:
+        for pos, col in enumerate(spark.catalog.listColumns(wh.qualified("gold", view)), start=1):
             rows.append((view, pos, col.name, col.dataType, bool(col.description)))
     return spark.createDataFrame(rows, "view_name string, position int, column_name string, data_type string, "
                                        "has_comment boolean")

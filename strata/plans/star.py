@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from strata import AS_OF_DEFAULT
-from strata.operators.joins import find_orphans
 from strata.plans.layers import silver_from_source, star_from_source
 from strata.plans.warehouse import (
     dim_customer,
@@ -71,5 +70,4 @@ def sales_fact(spark: SparkSession, source_dir: str, as_of: str = AS_OF) -> Data
 
 def star_orphans(spark: SparkSession, source_dir: str, as_of: str = AS_OF) -> DataFrame:
     """Fact rows of the gold star that miss a customer or product, with dimension columns."""
-    star = star_from_source(spark, source_dir, as_of)
-    return find_orphans(star.fact_sales, star.dim_customer.rows, star.dim_product.rows)
+    return star_from_source(spark, source_dir, as_of).orphans()

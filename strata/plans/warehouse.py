@@ -38,6 +38,7 @@ from strata.operators.joins import (
     DEFAULT_BROADCAST_ROWS,
     enrich_lookup,
     enrich_on_numeric_key,
+    find_orphans,
     resolve_keys,
 )
 from strata.operators.rows import current_versions, drop_null_keys, stamp_load_time
@@ -163,7 +164,7 @@ class Dimension:
 # Customer ids per numbering bucket; a bucket is a contiguous id range.
 CUSTOMER_BUCKET_WIDTH = 65536
 # Leading characters of the product number that split one start date into buckets.
-PRODUCT_BUCKET_PREFIX = 2
+PRODUCT_BUCKET_PREFIX = 4
 
 
 def customer_enrichment(customers: DataFrame, demographics: DataFrame, locations: DataFrame,
@@ -284,17 +285,14 @@ class Star:
         return fact_sales(self.sales, self.dim_product, self.dim_customer, self.max_broadcast_rows,
                           tuple(product_columns), tuple(customer_columns), tuple(sales_columns))
 
+    def orphans(self) -> DataFrame:
+        """Fact rows without a customer or a product, with all columns of the dimension rows they do reach."""
+        customer, product = (tuple(d.rows.columns[1:]) for d in (self.dim_customer, self.dim_product))
+        return find_orphans(self.fact_with(product, customer), list(FACT_COLUMNS.values()), customer, product)
 
-def build_star(silver: dict[str, DataFrame], max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-               materialize: bool = True) -> Star:
-    """Build both dimensions from the six silver tables; the fact is derived on demand.
 
-    With ``materialize`` the dimensions are computed once and checkpointed,
-    so every later use reads them back; without it they stay lazy plans that
-    recompute on each read (as published views do).
-    """
+def build_star(silver: dict[str, DataFrame], max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> Star:
+    """Build both dimensions from the six silver tables and store them; the fact is derived on demand."""
     customers = dim_customer(silver["crm_cust_info"], silver["erp_cust_az12"], silver["erp_loc_a101"])
     products = dim_product(silver["crm_prd_info"], silver["erp_px_cat_g1v2"], max_broadcast_rows)
-    if materialize:
-        customers, products = customers.materialized(), products.materialized()
-    return Star(customers, products, silver["crm_sales_details"], max_broadcast_rows)
+    return Star(customers.materialized(), products.materialized(), silver["crm_sales_details"], max_broadcast_rows)

@@ -135,17 +135,15 @@ def full_refresh(wh: Warehouse, df: DataFrame, layer: str, name: str) -> int:
     return int(obs.get["rows"])
 
 
-def publish_view(spark: SparkSession, name: str, df: DataFrame, comments: dict[str, str]) -> None:
-    """Register ``df`` as a view named ``name`` that recomputes on every read.
+def publish_view(wh: Warehouse, layer: str, name: str, select: str, comments: dict[str, str]) -> None:
+    """Create or replace a view in a layer's database from the text of a SELECT.
 
-    Columns carry their descriptions as comments.  Publishing again replaces
-    the view under the same name.
+    The statement is resolved anew on every read, so the view follows tables
+    that are reloaded.  ``comments`` names its columns in order, each with its
+    description.
     """
-    source = f"_{name}_source"
-    df.createOrReplaceTempView(source)
-    cols = ", ".join(f"`{c}` COMMENT '{_quote(comments.get(c, ''))}'" for c in df.columns)
-    select = ", ".join(f"`{c}`" for c in df.columns)
-    spark.sql(f"CREATE OR REPLACE TEMP VIEW `{name}` ({cols}) AS SELECT {select} FROM `{source}`")
+    cols = ", ".join(f"`{c}` COMMENT '{_quote(text)}'" for c, text in comments.items())
+    wh.spark.sql(f"CREATE OR REPLACE VIEW {wh.qualified(layer, name)} ({cols}) AS {select}")
 
 
 def _quote(text: str) -> str:

@@ -10,7 +10,6 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from strata.operators.joins import find_orphans
 from strata.plans.warehouse import (
     build_star,
     silver_categories,
@@ -207,7 +206,7 @@ def test_fact_and_orphans(star):
         ("SO7", 3, 4), ("SO8", 3, 4), ("SO9", 2, 2), ("SO9", 4, 2), ("SO10", None, 2), ("SO11", 1, None),
     ])
     assert got == want
-    orphans = find_orphans(fact, star.dim_customer.rows, star.dim_product.rows)
+    orphans = star.orphans()
     assert sorted(r.order_number for r in orphans.collect()) == ["SO10", "SO11"]
     assert len(orphans.columns) == 30
     so11 = orphans.where(F.col("order_number") == "SO11").first()

@@ -17,8 +17,10 @@ from strata.plans.loads import (
     read_audit,
     warehouse_counts,
 )
+from strata.plans.warehouse import build_star
 from strata.schemas import BRONZE, SOURCE_FILES, TABLE_ORDER
 from strata.sources.delimited import read_delimited
+from strata.sources.extracts import read_extracts
 from strata.sources.tables import Warehouse, define_table, full_refresh, init_layers, scan_table
 
 HEADERS = {t: ",".join(f.name for f in BRONZE[t].fields) for t in TABLE_ORDER}
@@ -142,5 +144,27 @@ def test_silver_and_gold_over_loaded_bronze(spark, scratch, warehouse):
     assert counts[("gold", "dim_customer")] == 2
     assert counts[("gold", "fact_sales")] == 3
     assert counts[("check", "orphans")] == 1
-    columns = spark.catalog.listColumns("dim_customer")
+    columns = spark.catalog.listColumns(warehouse.qualified("gold", "dim_customer"))
     assert all(c.description for c in columns) and len(columns) == 10
+
+
+def test_published_views_show_reloaded_silver_rows(spark, scratch, warehouse, sf0001, odd):
+    for folder in (sf0001, odd):
+        load_silver(warehouse, bronze=read_extracts(spark, folder))
+        if folder == sf0001:
+            publish_gold(warehouse)  # only once: the views follow the second load by themselves
+        star = build_star({t: scan_table(warehouse, "silver", t) for t in TABLE_ORDER})
+        for view, want in [("dim_customer", star.dim_customer.rows), ("dim_product", star.dim_product.rows),
+                           ("fact_sales", star.fact_sales)]:
+            got = scan_table(warehouse, "gold", view)
+            assert got.schema.simpleString() == want.schema.simpleString()
+            assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+
+
+def test_loads_refuse_a_session_without_ansi_mode(spark, warehouse):
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        with pytest.raises(LoadError, match="ansi"):
+            load_silver(warehouse)
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", "true")
