@@ -23,8 +23,9 @@ from strata.operators.profile import column_profile, repeated_keys, union_all
 from strata.operators.rows import drop_null_keys
 from strata.operators.windows import surrogate_key, version_periods
 from strata.plans.layers import silver_from_source
-from strata.plans.warehouse import build_star
+from strata.plans.warehouse import FACT_COLUMNS, build_star, dim_customer
 from strata.schemas import TABLE_ORDER
+from strata.session import stage
 from strata.sources.extracts import read_extract
 
 AS_OF = AS_OF_DEFAULT
@@ -109,5 +110,26 @@ def product_version_history(spark: SparkSession, source_dir: str, as_of: str = A
         F.col("prd_end_dt").isNull().alias("is_current"))
     order = [fold("product_number").asc_nulls_first(), F.col("valid_from").asc_nulls_first(),
              F.col("product_id").asc_nulls_first(), F.col("category").asc_nulls_first()]
-    keyed = surrogate_key(rows, order, "version_key", [F.substring(fold("product_number"), 1, 2)])
+    keyed = surrogate_key(rows, order, "version_key", [F.substring(fold("product_number"), 1, 4)])
     return keyed.select("version_key", *rows.columns)
+
+
+def sales_by_version_key(spark: SparkSession, source_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """The sales fact keyed to the product version that was valid on the order date.
+
+    Versions carry the keys of ``product_version_history``, so a sale meets the
+    cost and attributes of its time.  Lines without a match stay, with NULL keys.
+    """
+    silver = silver_from_source(spark, source_dir, as_of)
+    versions, n_versions = stage(product_version_history(spark, source_dir, as_of).select(
+        "version_key", "product_id", fold("product_number").alias("_number"), "valid_from", "valid_to"))
+    customers = dim_customer(silver["crm_cust_info"], silver["erp_cust_az12"], silver["erp_loc_a101"]).materialized()
+    day = F.col("sls_order_dt")
+    valid = (F.col("valid_from") <= day) & (F.col("valid_to").isNull() | (F.col("valid_to") >= day))
+    with_version = attach_dimension(silver["crm_sales_details"], versions, fold("sls_prd_key"), F.col("_number"),
+                                    n_versions, extra=valid)
+    keyed = attach_dimension(with_version, customers.rows.select(F.col("customer_id").alias("_id"), "customer_key"),
+                             F.col("sls_cust_id"), F.col("_id"), customers.count)
+    fact = {source: name for source, name in FACT_COLUMNS.items() if source not in ("sls_ord_num", "product_key")}
+    return keyed.select(F.col("sls_ord_num").alias("order_number"), "version_key", "product_id",
+                        *[F.col(source).alias(name) for source, name in fact.items()])
