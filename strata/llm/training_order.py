@@ -13,16 +13,18 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import sentencepiece
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from strata.llm.sentencepiece_bpe import encoder_of, load_model
+from strata.llm.sentencepiece_bpe import load_model
 from strata.llm.text import byte_values, read_table
 from strata.session import checkpoint_dir
 
@@ -33,6 +35,12 @@ KEY = 2027
 MIX = np.uint64(0xD6E8FEB86659FD93)
 
 
+@lru_cache(maxsize=1)
+def tokenizer_of(model: bytes) -> sentencepiece.SentencePieceProcessor:
+    """The tokenizer of a model, loaded once per worker."""
+    return sentencepiece.SentencePieceProcessor(model_proto=model)
+
+
 def permuted(places: np.ndarray, size: int, key: int) -> np.ndarray:
     """Each of the numbers 0 to ``size`` - 1 at its place in the shuffled order."""
     half = np.uint64(max(1, (max(1, size - 1).bit_length() + 1) // 2))
@@ -61,9 +69,9 @@ def pack_sequences(docs: DataFrame, doc_id: str, text: str, model: bytes, length
     kind = docs.schema[doc_id].dataType.simpleString()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, place = encoder_of(model), TaskContext.get().partitionId(), 0
-        width = np.uint16 if encoder.processor.vocab_size() <= 1 << 16 else np.uint32
-        stride, end = length * width().itemsize, np.array([encoder.processor.eos_id()], dtype=width).tobytes()
+        tokenizer, part, place = tokenizer_of(model), TaskContext.get().partitionId(), 0
+        width = np.uint16 if tokenizer.vocab_size() <= 1 << 16 else np.uint32
+        stride, end = length * width().itemsize, np.array([tokenizer.eos_id()], dtype=width).tobytes()
         held, inside = bytearray(), []
         sequences, members = [], []
 
@@ -88,9 +96,9 @@ def pack_sequences(docs: DataFrame, doc_id: str, text: str, model: bytes, length
         for batch in batches:
             id_type = batch.column("doc_id").type
             for name, value in zip(batch.column("doc_id").to_pylist(), byte_values(batch.column("text")), strict=True):
-                ids = np.frombuffer(encoder.encode(value.decode()), np.int32)
-                if len(ids):
-                    held += ids.astype(width).tobytes() + end
+                ids = tokenizer.encode(value.decode())
+                if ids:
+                    held += np.array(ids, dtype=width).tobytes() + end
                     inside.append(name)
                 while len(held) >= stride:
                     cut(stride)
