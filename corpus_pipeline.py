@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from strata.llm.decontamination import contamination
 from strata.llm.line_dedup import drop_boilerplate
-from strata.llm.near_dedup import near_duplicates
+from strata.llm.near_dedup import near_duplicate_rows
 from strata.llm.sentencepiece_bpe import load_model, token_digests
-from strata.llm.text import read_table
+from strata.llm.text import read_table, with_row_keys
 from strata.llm.toxicity import learn_toxicity, rejected, score_toxicity
 from strata.session import checkpoint_dir
 
@@ -38,8 +38,9 @@ def without_boilerplate(spark: SparkSession, docs: DataFrame, source_dir: str) -
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """One document of every group of near duplicates."""
-    kept = near_duplicates(docs, "doc_id", "text").where("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(COLUMNS)
+    rows = with_row_keys(docs)
+    kept = near_duplicate_rows(rows, "doc_id", "text").where("kept").select("_row")
+    return rows.join(kept, "_row", "left_semi").select(COLUMNS)
 
 
 def without_benchmark_text(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

@@ -10,6 +10,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.session import stage
+
 # ASCII letters to lower case, every other byte kept.
 LOWER = bytes.maketrans(string.ascii_uppercase.encode(), string.ascii_lowercase.encode())
 
@@ -19,6 +21,11 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
 
 
+def with_row_keys(df: DataFrame) -> DataFrame:
+    """``df`` stored once with ``_row``, a number that no other row has, whatever its ids are."""
+    return stage(df.withColumn("_row", F.monotonically_increasing_id()))[0]
+
+
 def ascii_lower(text: Column) -> Column:
     """``text`` with A-Z in lower case and all other characters kept, accented capitals included."""
     plain = F.octet_length(text) == F.length(text)

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import COLUMNS, one_of_each_group
 from strata.llm import compression_quality, line_dedup, toxicity, url_filter
 from strata.llm.decontamination import contamination
 from strata.llm.near_dedup import near_duplicates
@@ -101,6 +102,18 @@ def test_near_duplicate_groups(spark, texts, size):
     assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in got} == {i: (len(s), group[i], group[i] == i) for i, s in sets.items()}
 
 
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    rng = random.Random(3)
+    one, two, three, four = (" ".join(words(rng, 40)) for _ in range(4))
+    rows = [(None, one), (None, two), (7, three), (7, three), (7, four), (None, four), (8, None), (None, "")]
+    docs = frame(spark, rows).withColumns({"lang": F.lit("en"), "source": F.lit("a"), "n_chars": F.length("text").cast("long")})
+    kept = one_of_each_group(spark, docs.select(COLUMNS), "").collect()
+    assert sorted((str(r.doc_id), str(r.text)) for r in kept) == \
+        sorted((str(i), str(t)) for i, t in [(None, one), (None, two), (7, three), (7, four), (8, None), (None, "")])
+    groups = near_duplicates(docs, "doc_id", "text").collect()
+    assert len(groups) == len(rows) and sum(r.kept for r in groups) == 6 and sum(r.component_id is None for r in groups) == 3
+
+
 def test_no_documents(spark):
     none = frame(spark, [])
     assert near_duplicates(none, "doc_id", "text").count() == 0
