@@ -256,15 +256,19 @@ def score_documents(docs: DataFrame, depth: int = DEPTH) -> DataFrame:
     NULL or empty text has one token.  ``n_known`` counts tokens that the
     learned texts hold, ``base_score`` is the log10 probability of the text by
     word frequencies alone and ``score`` that of the tree.  Without a learned
-    text all words are unknown.
+    text all words are unknown.  A text whose ``learn`` is NULL is not learned.
     """
+    docs = docs.withColumn("learn", F.coalesce("learn", F.lit(False)))
     vocabulary, _ = stage(word_counts(docs))
     tree = grow_tree(docs, vocabulary, depth)
     return score_texts(docs, tree, vocabulary).withColumn("train_tokens", F.lit(tree.tokens).cast("long"))
 
 
 def document_log_probabilities(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Log probabilities of all documents under a tree learned without the held-out fold."""
-    held_out = fold_of(F.col("doc_id")) == HELD_OUT_FOLD
+    """Log probabilities of all documents under a tree learned without the held-out fold.
+
+    A document without an id belongs to no fold, so it is learned.
+    """
+    held_out = F.coalesce(fold_of(F.col("doc_id")) == HELD_OUT_FOLD, F.lit(False))
     docs = read_table(spark, source_dir, "documents").select("doc_id", held_out.alias("held_out"), (~held_out).alias("learn"), "text")
     return score_documents(docs).select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")

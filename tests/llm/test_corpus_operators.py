@@ -183,6 +183,12 @@ def test_suffix_tree_learns_what_follows(spark):
         assert total == pytest.approx(1)
 
 
+def test_texts_without_a_learning_mark_are_scored(spark):
+    rows = [(1, True, "a b a b"), (2, None, "a x"), (None, False, None)]
+    got = {r.doc_id: r for r in score_documents(spark.createDataFrame(rows, "doc_id long, learn boolean, text string")).collect()}
+    assert {i: (r.n_tokens, r.n_known, r.train_tokens) for i, r in got.items()} == {1: (5, 5, 5), 2: (3, 2, 5), None: (1, 1, 5)}
+
+
 def test_classifiers_on_held_out_texts():
     rng = random.Random(6)  # the insults are made-up words
     clean = [" ".join(words(rng, 80)) for _ in range(300)]
