@@ -45,8 +45,9 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, source_dir: str) ->
 
 def without_benchmark_text(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Documents that hold no passage of a benchmark item."""
-    found = contamination(docs, "doc_id", "text", read_table(spark, source_dir, "benchmark"), "item_id", "text")
-    return docs.join(found.where("contaminated").select("doc_id"), "doc_id", "left_anti").select(COLUMNS)
+    rows = with_row_keys(docs)
+    found = contamination(rows, "_row", "text", read_table(spark, source_dir, "benchmark"), "item_id", "text")
+    return rows.join(found.where("contaminated").select("_row"), "_row", "left_anti").select(COLUMNS)
 
 
 def as_tokens(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.text import ascii_lower, read_table
+from strata.llm.text import ascii_lower, read_table, with_row_keys
 from strata.session import stage
 
 WINDOW = 10
@@ -99,22 +99,27 @@ def contamination(docs: DataFrame, doc_id: str, text: str, items: DataFrame, ite
     Per row of ``docs``: ``n_words``, ``n_hit`` (words inside an occurrence of
     a window), ``n_items`` and ``items`` (items with occurring windows, as
     sorted strings), ``near_items`` (how many have a proximity match) and
-    ``contaminated``.  NULL texts and texts without words have zeros.  Rows
-    that repeat a document id share its matches.
+    ``contaminated``.  NULL texts and texts without words have zeros.  Every row
+    is matched by itself, whatever its id.  Different texts under one item id
+    count as one item; an item without an id counts, but has no name to list.
     """
-    worded = docs.select(F.col(doc_id).alias("doc"), words_of(F.col(text)).alias("words"))
-    tests = items.select(F.col(item_id).alias("item"), words_of(F.col(item_text)).alias("words"))
-    matches = benchmark_matches(worded, tests, window)
+    worded = with_row_keys(docs.select(F.col(doc_id).alias("id"), words_of(F.col(text)).alias("words"))).withColumnRenamed("_row", "doc")
+    named = items.select(F.col(item_id).cast("string").alias("name"), words_of(F.col(item_text)).alias("words")).distinct()
+    tests = with_row_keys(named).withColumnRenamed("_row", "item")
+    names = _small(tests.select("item", "name"), F.coalesce(F.length("name"), F.lit(0)) + 24)
+    matches = benchmark_matches(worded.select("doc", "words"), tests.select("item", "words"), window).join(names, "item")
+    counted = F.struct("name", F.when(F.col("name").isNull(), F.col("item")).alias("unnamed"))
     spans = F.transform("starts", lambda s: F.sequence(s, s + F.col("size") - 1))
     exact = F.size("starts") > 0
     per_doc = matches.groupBy("doc").agg(
         F.size(F.array_distinct(F.flatten(F.collect_list(F.when(exact, F.flatten(spans)))))).cast("long").alias("n_hit"),
-        F.array_sort(F.collect_set(F.when(exact, F.col("item").cast("string")))).alias("items"),
-        F.count_if("near").alias("near_items"))
-    return docs.select(F.col(doc_id).alias("doc"), F.size(words_of(F.col(text))).cast("long").alias("n_words")) \
+        F.array_sort(F.collect_set(F.when(exact, F.col("name")))).alias("items"),
+        F.size(F.collect_set(F.when(exact, counted))).cast("long").alias("n_items"),
+        F.size(F.collect_set(F.when(F.col("near"), counted))).cast("long").alias("near_items"))
+    return worded.select("doc", "id", F.size("words").cast("long").alias("n_words")) \
         .join(per_doc, "doc", "left").select(
-            F.col("doc").alias(doc_id), "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
-            F.coalesce(F.size("items"), F.lit(0)).cast("long").alias("n_items"),
+            F.col("id").alias(doc_id), "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
+            F.coalesce("n_items", F.lit(0)).alias("n_items"),
             F.coalesce("items", F.array().cast("array<string>")).alias("items"),
             F.coalesce("near_items", F.lit(0)).alias("near_items"), (F.coalesce("n_hit", F.lit(0)) > 0).alias("contaminated"))
 

@@ -161,6 +161,16 @@ def test_benchmark_passages(spark):
     assert {r.doc_id: (r.n_words, r.n_hit, r["items"]) for r in got} == expected
 
 
+def test_benchmark_items_that_share_an_id(spark):
+    rng = random.Random(9)
+    one, two, three = (words(rng, 30) for _ in range(3))
+    items = [(1, " ".join(one)), (1, " ".join(one)), (1, " ".join(two)), (None, " ".join(three)), (None, " ".join(two))]
+    rows = [(1, " ".join(one[20:])), (None, " ".join(two[18:28])), (3, " ".join(three[20:])), (3, "clean text"), (None, "clean too")]
+    got = contamination(frame(spark, rows), "doc_id", "text", frame(spark, items), "doc_id", "text").collect()
+    assert sorted((str(r.doc_id), r.n_words, r.n_hit, r.n_items, r["items"]) for r in got) == \
+        [("1", 10, 10, 1, ["1"]), ("3", 2, 0, 0, []), ("3", 10, 10, 1, []), ("None", 2, 0, 0, []), ("None", 10, 10, 2, ["1"])]
+
+
 def test_suffix_tree_learns_what_follows(spark):
     rng, rows = random.Random(1), []
     follows = {"a": "b", "b": "c", "c": "a"}
