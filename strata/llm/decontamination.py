@@ -6,6 +6,10 @@ Moving an occurrence back by the term's place in the window gives the place
 where the whole window would have to start, and the words there are compared
 one by one.  Neighbouring windows share their rarest term, so a passage of
 test text needs few look-ups.
+
+Altered passages are found by several rare terms of each stretch of an item:
+their occurrences are moved back in the same way, and enough of them must agree
+on about the same beginning.
 """
 
 from __future__ import annotations
@@ -17,7 +21,8 @@ from strata.llm.text import ascii_lower, read_table, with_row_keys
 from strata.session import stage
 
 WINDOW = 10
-NEAR_TERMS = 3  # different rare terms of one item, near their places, that count as a proximity match
+STRETCH_TERMS = 8  # rare terms looked up for each stretch of an item; half of them near their places are a proximity match
+NEAR_TERMS = 3  # fewest terms of a proximity match, unless the stretch has fewer
 BROADCAST_BYTES = 16 << 20
 # Everything in ASCII but digits and letters parts words; all other characters belong to them.
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -34,17 +39,21 @@ def _small(df: DataFrame, size: Column) -> DataFrame:
     return F.broadcast(df) if (df.agg(F.sum(size)).first()[0] or 0) <= BROADCAST_BYTES else df
 
 
-def rarest_terms(docs: DataFrame, items: DataFrame, window: int) -> DataFrame:
+def term_counts(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """``n``, how often each ``term`` of the items occurs in all ``docs``; terms that never do are left out."""
+    terms = items.select(F.explode("words").alias("term")).distinct()
+    return docs.select(F.explode("words").alias("term")).join(_small(terms, F.length("term") + 24), "term") \
+        .groupBy("term").agg(F.count(F.lit(1)).alias("n"))
+
+
+def rarest_terms(counts: DataFrame, items: DataFrame, window: int) -> DataFrame:
     """For each item the places of its rarest terms, with the windows that rely on each.
 
     ``item``, ``term``, ``place`` in the item's ``words``, the ``size`` of its
-    windows and their ``starts``.  Rarity is the number of occurrences in all
-    ``docs``; of equally rare terms the first is taken.
+    windows and their ``starts``.  Rarity is the number of occurrences in
+    ``counts``; of equally rare terms the first is taken.
     """
     placed = items.select("item", "words", F.posexplode("words").alias("place", "term"))
-    terms = placed.select("term").distinct()
-    counts = docs.select(F.explode("words").alias("term")).join(_small(terms, F.length("term") + 24), "term") \
-        .groupBy("term").agg(F.count(F.lit(1)).alias("n"))
     size = F.least(F.size("words"), F.lit(window))
     ranked = placed.join(counts, "term", "left").groupBy("item").agg(
         F.first("words").alias("words"),
@@ -64,17 +73,56 @@ def term_postings(docs: DataFrame, terms: DataFrame, window: int) -> DataFrame:
         .select("doc", "term", "at", first.alias("first"), F.slice("words", first + 1, F.col("at") - first + window).alias("around"))
 
 
+def stretch_terms(counts: DataFrame, items: DataFrame, window: int) -> DataFrame:
+    """The rarest terms of every stretch of two windows' length; stretches of an item begin a window apart.
+
+    ``item``, ``stretch``, ``term``, its ``place`` in the item, a ``bit`` of its
+    own, how many terms are ``needed`` for a match, and ``step``, by how many
+    words they may be out of place: a tenth of the stretch.  Terms that ``counts``
+    lacks are not looked up, but the others are still measured against the whole
+    stretch.
+    """
+    n_words, at = F.col("n_words"), F.floor(F.col("place") / window)
+    last = F.greatest(F.ceil((n_words - 2 * window) / window), F.lit(0))
+    placed = items.select("item", F.size("words").alias("n_words"), F.posexplode("words").alias("place", "term")) \
+        .withColumn("stretch", F.explode(F.sequence(F.greatest(at - 1, F.lit(0)), F.least(at, last))))
+    terms = placed.groupBy("item", "stretch", "n_words", "term").agg(F.min("place").alias("place")).join(counts, "term", "left")
+    found = F.when(F.col("n").isNotNull(), F.struct("n", "place", "term"))
+    ranked = terms.groupBy("item", "stretch", "n_words").agg(
+        F.slice(F.array_sort(F.collect_list(found)), 1, STRETCH_TERMS).alias("terms"), F.least(F.count(F.lit(1)), F.lit(STRETCH_TERMS)).alias("wanted"))
+    needed = F.greatest(F.ceil(F.col("wanted") / 2), F.least("wanted", F.lit(NEAR_TERMS)))
+    step = F.greatest(F.floor(F.least(n_words, F.lit(2 * window)) / 10), F.lit(1))
+    return ranked.where(F.size("terms") >= needed).select("item", "stretch", needed.alias("needed"), step.alias("step"), F.posexplode("terms").alias("rank", "t")) \
+        .select("item", "stretch", "needed", "step", "t.term", "t.place", F.pow(F.lit(2), "rank").cast("long").alias("bit"))
+
+
+def near_matches(docs: DataFrame, counts: DataFrame, items: DataFrame, window: int) -> DataFrame:
+    """Each ``doc`` and ``item`` where enough rare terms of a stretch stand about where the item has them.
+
+    An occurrence moved back by its term's place gives where the item would
+    begin.  Beginnings are dealt to overlapping bands, so those at most a step
+    apart always meet in one, and every band counts its different terms.
+    """
+    terms, _ = stage(stretch_terms(counts, items, window))
+    wanted = _small(terms, F.length("term") + 64)
+    band = F.floor((F.col("at") - F.col("place")) / F.col("step"))
+    return docs.select("doc", F.posexplode("words").alias("at", "term")).join(wanted, "term") \
+        .select("doc", "item", "stretch", "needed", "bit", F.explode(F.array(band, band + 1)).alias("band")) \
+        .groupBy("doc", "item", "stretch", "needed", "band").agg(F.bit_or("bit").alias("bits")) \
+        .where(F.bit_count("bits") >= F.col("needed")).select("doc", "item").distinct()
+
+
 def benchmark_matches(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> DataFrame:
     """``docs`` rows (``doc``, ``words``) that share text with ``items`` rows (``item``, ``words``).
 
-    One row per document and item: ``starts``, the places where a whole window
-    of the item begins, their ``size``, and ``near``, whether several of the
-    item's rare terms stand near their places, be the phrase exact or not.
-    An item shorter than ``window`` words is one window; one without words
-    matches nothing.
+    ``starts`` holds the places where a whole window of the item begins, and
+    ``size`` is the window's length; both are NULL in the rows of proximity
+    matches, where the phrase may be altered.  An item shorter than ``window``
+    words is one window; one without words matches nothing.
     """
     filled, _ = stage(items.where(F.size("words") > 0))
-    terms, _ = stage(rarest_terms(docs, filled, window))
+    counts, _ = stage(term_counts(docs, filled))
+    terms, _ = stage(rarest_terms(counts, filled, window))
     postings, _ = stage(term_postings(docs, terms, window))
     found = postings.join(_small(terms, 16 * F.size("item_words") + 8 * F.size("starts") + 64), "term")
     origin = F.col("at") - F.col("place")
@@ -83,13 +131,10 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, window: int = WINDOW) -
         begin = origin + start - F.col("first")
         return (begin >= 0) & (F.slice("around", F.greatest(begin, F.lit(0)) + 1, F.col("size")) == F.slice("item_words", start + 1, F.col("size")))
 
-    hits = found.select("doc", "item", "size", "place", F.transform(F.filter("starts", whole), lambda s: origin + s).alias("starts"),
-                        F.floor(origin / window).alias("band"))
-    per_band = hits.groupBy("doc", "item", "band").agg(
-        F.first("size").alias("size"), F.flatten(F.collect_list("starts")).alias("starts"), F.size(F.collect_set("place")).alias("terms"))
-    return per_band.groupBy("doc", "item").agg(
-        F.first("size").alias("size"), F.array_distinct(F.flatten(F.collect_list("starts"))).alias("starts"),
-        (F.max("terms") >= NEAR_TERMS).alias("near"))
+    hits = found.select("doc", "item", "size", F.transform(F.filter("starts", whole), lambda s: origin + s).alias("starts"))
+    exact = hits.where(F.size("starts") > 0).groupBy("doc", "item").agg(
+        F.first("size").alias("size"), F.array_distinct(F.flatten(F.collect_list("starts"))).alias("starts"))
+    return exact.unionByName(near_matches(docs, counts, filled, window), allowMissingColumns=True)
 
 
 def contamination(docs: DataFrame, doc_id: str, text: str, items: DataFrame, item_id: str, item_text: str,
@@ -98,7 +143,7 @@ def contamination(docs: DataFrame, doc_id: str, text: str, items: DataFrame, ite
 
     Per row of ``docs``: ``n_words``, ``n_hit`` (words inside an occurrence of
     a window), ``n_items`` and ``items`` (items with occurring windows, as
-    sorted strings), ``near_items`` (how many have a proximity match) and
+    sorted strings), ``near_items`` (how many occur exactly or altered) and
     ``contaminated``.  NULL texts and texts without words have zeros.  Every row
     is matched by itself, whatever its id.  Different texts under one item id
     count as one item; an item without an id counts, but has no name to list.
@@ -110,12 +155,12 @@ def contamination(docs: DataFrame, doc_id: str, text: str, items: DataFrame, ite
     matches = benchmark_matches(worded.select("doc", "words"), tests.select("item", "words"), window).join(names, "item")
     counted = F.struct("name", F.when(F.col("name").isNull(), F.col("item")).alias("unnamed"))
     spans = F.transform("starts", lambda s: F.sequence(s, s + F.col("size") - 1))
-    exact = F.size("starts") > 0
+    exact = F.col("starts").isNotNull()
     per_doc = matches.groupBy("doc").agg(
         F.size(F.array_distinct(F.flatten(F.collect_list(F.when(exact, F.flatten(spans)))))).cast("long").alias("n_hit"),
         F.array_sort(F.collect_set(F.when(exact, F.col("name")))).alias("items"),
         F.size(F.collect_set(F.when(exact, counted))).cast("long").alias("n_items"),
-        F.size(F.collect_set(F.when(F.col("near"), counted))).cast("long").alias("near_items"))
+        F.size(F.collect_set(counted)).cast("long").alias("near_items"))
     return worded.select("doc", "id", F.size("words").cast("long").alias("n_words")) \
         .join(per_doc, "doc", "left").select(
             F.col("id").alias(doc_id), "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"),

@@ -171,6 +171,21 @@ def test_benchmark_items_that_share_an_id(spark):
         [("1", 10, 10, 1, ["1"]), ("3", 2, 0, 0, []), ("3", 10, 10, 1, []), ("None", 2, 0, 0, []), ("None", 10, 10, 2, ["1"])]
 
 
+def test_altered_benchmark_passages(spark):
+    # Made-up items whose passages are deliberately altered here: words replaced, left out or put in.
+    rng = random.Random(10)
+    items = [(i, words(rng, n)) for i, n in enumerate((8, 12, 20, 50))]
+    rows = [(100, " ".join(words(rng, 3000)))]
+    for i, own in items:
+        changed = [f"new{k}" if k % 5 == 2 else w for k, w in enumerate(own)]
+        rows += [(i, " ".join([*words(rng, 7), *changed, *words(rng, 7)])), (10 + i, " ".join(["x", *own[:4], "more", *own[4:7], *own[8:]])),
+                 (20 + i, " ".join(rng.sample(own, len(own))))]
+    got = contamination(frame(spark, rows), "doc_id", "text", frame(spark, [(i, " ".join(w)) for i, w in items]), "doc_id", "text").collect()
+    near = {r.doc_id: r.near_items for r in got}
+    assert [near[i] for i in range(4)] == [near[10 + i] for i in range(4)] == [1] * 4
+    assert near[100] == 0 and [near[20 + i] for i in range(4)] == [0] * 4 and not any(r.contaminated for r in got if r.doc_id < 10)
+
+
 def test_suffix_tree_learns_what_follows(spark):
     rng, rows = random.Random(1), []
     follows = {"a": "b", "b": "c", "c": "a"}
