@@ -2,7 +2,9 @@
 
 For every site the pages containing a line are divided by all pages of the
 site.  A line above the boilerplate ratio, such as a menu or a notice, is
-dropped from all pages of that site and stays on sites where it is rare.
+dropped from all pages of that site and stays on sites where it is rare.  The
+ratio falls with the length of the line: many pages may share a short everyday
+sentence by chance, but hardly a long passage.
 """
 
 from __future__ import annotations
@@ -13,7 +15,8 @@ from pyspark.sql import functions as F
 from strata.llm.text import read_table
 from strata.session import stage
 
-MAX_RATIO = 0.1  # greatest share of a site's pages that may hold a line
+MAX_RATIO = 0.1  # greatest share of a site's pages that may hold a short line
+SHORT_CHARS = 40  # for lines longer than this the ratio falls with the square of their length
 MIN_PAGES = 5  # pages that must hold a line before it can be boilerplate, so that small sites keep their texts
 BROADCAST_BYTES = 8 << 20
 
@@ -23,9 +26,9 @@ def _lines(text: Column) -> Column:
 
 
 def _line_keys(text: Column) -> Column:
-    """A 64-bit key for each line, spaces around it ignored; blank lines have none."""
+    """A 64-bit key and the length of each line, spaces around it ignored; blank lines have none."""
     trimmed = F.transform(_lines(text), lambda line: F.trim(line))
-    return F.transform(F.filter(trimmed, lambda line: line != ""), lambda line: F.xxhash64(line))
+    return F.transform(F.filter(trimmed, lambda line: line != ""), lambda line: F.struct(F.xxhash64(line).alias("key"), F.length(line).alias("chars")))
 
 
 def boilerplate_lines(pages: DataFrame, site: str, text: str, max_ratio: float = MAX_RATIO,
@@ -35,17 +38,21 @@ def boilerplate_lines(pages: DataFrame, site: str, text: str, max_ratio: float =
     A page stored several times counts once, and so does a line that a page
     repeats, so copies do not turn a text into boilerplate.  Counts are summed
     before rows move, so a site or line with a large share of all rows costs
-    no more than any other.
+    no more than any other.  ``max_ratio`` holds for lines of up to
+    ``SHORT_CHARS`` characters; one of twice that length may be on a quarter as
+    many pages.
     """
     known = pages.where(F.col(text).isNotNull()).select(F.col(site).alias("site"), F.array_distinct(_line_keys(F.col(text))).alias("keys"))
     distinct = known.groupBy("site", F.xxhash64("keys").alias("page")).agg(F.first("keys").alias("keys"))
-    counted, _ = stage(distinct.select("site", F.explode(F.concat(F.array(F.lit(None).cast("long")), "keys")).alias("line_key"))
-                       .groupBy("site", "line_key").agg(F.count(F.lit(1)).alias("pages"))
+    page = F.array(F.lit(None).cast("struct<key:bigint,chars:int>"))
+    counted, _ = stage(distinct.select("site", F.explode(F.concat(page, "keys")).alias("line"))
+                       .groupBy("site", F.col("line.key").alias("line_key"), F.col("line.chars").alias("chars")).agg(F.count(F.lit(1)).alias("pages"))
                        .where((F.col("pages") >= min_pages) | F.col("line_key").isNull()))
     totals = counted.where(F.col("line_key").isNull()).select(F.col("site").alias("of"), F.col("pages").alias("total"))
     ratio = F.col("pages") / F.col("total")
+    longer = F.greatest(F.col("chars") / SHORT_CHARS, F.lit(1.0))
     return (counted.where(F.col("line_key").isNotNull()).join(totals, F.col("site").eqNullSafe(F.col("of")))
-            .withColumn("ratio", ratio).where(F.col("ratio") > max_ratio).select("site", "line_key", "pages", "ratio"))
+            .withColumn("ratio", ratio).where(F.col("ratio") * longer * longer > max_ratio).select("site", "line_key", "pages", "ratio"))
 
 
 def drop_boilerplate(pages: DataFrame, site: str, text: str, max_ratio: float = MAX_RATIO,

@@ -141,6 +141,13 @@ def test_boilerplate_depends_on_the_site(spark):
     assert [got[i] for i in (90, 91, 92, 93)] == [("Menu", 0), (None, 0), ("Menu\nx", 0), ("", 0)] and len(got) == len(rows)
 
 
+def test_long_passages_are_boilerplate_at_a_lower_share(spark):
+    passage, sentence = "All of this long notice stands here again. " * 8, "See you soon."
+    rows = [(i, "a", f"text {i}" + f"\n{passage}" * (i < 6) + f"\n{sentence}" * (6 <= i < 12)) for i in range(200)]
+    got = line_dedup.drop_boilerplate(spark.createDataFrame(rows, "id long, site string, text string"), "site", "text").collect()
+    assert {r.id: r.text for r in got} == {i: f"text {i}" + f"\n{sentence}" * (6 <= i < 12) for i in range(200)}
+
+
 def test_benchmark_passages(spark):
     rng = random.Random(8)
     items = [(i, " ".join(words(rng, 30))) for i in range(4)] + [(4, "Short, phrase"), (5, ""), (6, None), (7, " ".join(["re"] * 15))]
