@@ -3,8 +3,8 @@
 None of them moves a whole table into one partition.  Deduplication is an
 aggregate with a map-side partial step, so a key holding a large share of the
 rows is reduced before the shuffle; numbering 1..N numbers rows inside
-order-preserving buckets and adds per-bucket offsets instead of running a
-global window.
+sampled ranges and adds each range's offset instead of running a global
+window.
 """
 
 from __future__ import annotations
@@ -87,30 +87,28 @@ def repair_validity(df: DataFrame, key: str = "prd_key", start: str = "prd_start
     return with_next.withColumn(end, repaired).drop("_next_start")
 
 
-def surrogate_key(df: DataFrame, order: Sequence[Column], name: str, buckets: Sequence[Column]) -> DataFrame:
+def surrogate_key(df: DataFrame, order: Sequence[Column], name: str, num_partitions: int | None = None) -> DataFrame:
     """Number rows 1..N without gaps in ``order``; rows tied on ``order`` take
     consecutive keys in an unspecified order.
 
-    ``buckets`` are coarse versions of the order columns that never decrease
-    along ``order`` (for example an id divided by 65,536, or a date and the
-    first characters of a name).  Rows are numbered inside their bucket by a
-    window partitioned on the bucket, and each bucket's offset is the running
-    count of all earlier buckets, computed over the small table of bucket
-    counts.  No step moves all rows into one partition, the result is a lazy
-    plan (usable in a view that recomputes on read), and it is deterministic
-    for any partitioning of the input.
+    The rows are range-partitioned on ``order`` with bounds sampled from the
+    data, so every task sorts about the same number of rows whatever values
+    dominate; only rows tied on the whole order stay together.  Each row is
+    stored with its partition and its place there, and a partition starts
+    after the running count of all earlier ones, a table of one row per
+    partition.  Since the sampled bounds are fixed by storing the rows, this
+    starts a job; the result reads the stored rows.
     """
-    bucket = F.struct(*[b.alias(f"_b{i}") for i, b in enumerate(buckets)])
-    staged = df.withColumn("_bucket", bucket)
-    numbered = staged.withColumn("_rn", F.row_number().over(Window.partitionBy("_bucket").orderBy(*order)))
-    # Bucket sizes come from the numbered rows, which are already partitioned by bucket, so the
-    # input is shuffled once; the running offsets are computed over one row per bucket.
-    counts = numbered.groupBy("_bucket").agg(F.max("_rn").alias("_n"))
-    earlier = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(F.col("_bucket").alias("_ob"),
-                            F.coalesce(F.sum("_n").over(earlier), F.lit(0)).cast("long").alias("_offset"))
-    keyed = numbered.join(offsets, numbered["_bucket"].eqNullSafe(offsets["_ob"]), "inner")
-    return keyed.select(*df.columns, (F.col("_offset") + F.col("_rn")).cast("long").alias(name))
+    n = num_partitions or shuffle_partitions(df.sparkSession)
+    # monotonically_increasing_id holds the partition above bit 33 and the row's place in it below.
+    placed, _ = stage(df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+                      .withColumn("_at", F.monotonically_increasing_id()))
+    part, place = F.shiftright("_at", 33), F.col("_at").bitwiseAND((1 << 33) - 1)
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = placed.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n")) \
+        .select("_part", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_start"))
+    return placed.join(F.broadcast(starts), part == F.col("_part")) \
+        .select(*df.columns, (F.col("_start") + place + 1).alias(name))
 
 
 def version_periods(df: DataFrame, key: str, valid_from: str) -> DataFrame:

@@ -25,7 +25,6 @@ from strata.operators.windows import surrogate_key, version_periods
 from strata.plans.layers import silver_from_source
 from strata.plans.warehouse import FACT_COLUMNS, build_star, dim_customer
 from strata.schemas import TABLE_ORDER
-from strata.session import stage
 from strata.sources.extracts import read_extract
 
 AS_OF = AS_OF_DEFAULT
@@ -92,6 +91,15 @@ def sales_with_version(spark: SparkSession, source_dir: str, as_of: str = AS_OF)
                          "version_cost", "version_start", "version_end")
 
 
+def numbered_versions(versions: DataFrame) -> DataFrame:
+    """Silver product versions with ``version_key``, 1..N by product number, start date and version id.
+
+    One key per stored version, whatever is joined to it afterwards.
+    """
+    order = [fold("prd_key").asc_nulls_first(), F.col("prd_start_dt").asc_nulls_first(), F.col("prd_id").asc_nulls_first()]
+    return surrogate_key(versions, order, "version_key")
+
+
 def product_version_history(spark: SparkSession, source_dir: str, as_of: str = AS_OF) -> DataFrame:
     """Every product version with its repaired validity period and category attributes.
 
@@ -100,18 +108,14 @@ def product_version_history(spark: SparkSession, source_dir: str, as_of: str = A
     versions still current.
     """
     silver = silver_from_source(spark, source_dir, as_of)
-    versions = enrich_lookup(silver["crm_prd_info"], silver["erp_px_cat_g1v2"].select("id", "cat", "subcat",
-                                                                                       "maintenance"), "cat_id", "id")
-    rows = versions.select(
-        F.col("prd_id").alias("product_id"), F.col("prd_key").alias("product_number"),
+    categories = silver["erp_px_cat_g1v2"].select("id", "cat", "subcat", "maintenance")
+    versions = enrich_lookup(numbered_versions(silver["crm_prd_info"]), categories, "cat_id", "id")
+    return versions.select(
+        "version_key", F.col("prd_id").alias("product_id"), F.col("prd_key").alias("product_number"),
         F.col("prd_nm").alias("product_name"), F.col("cat").alias("category"),
         F.col("subcat").alias("subcategory"), F.col("prd_cost").alias("cost"),
         F.col("prd_start_dt").alias("valid_from"), F.col("prd_end_dt").alias("valid_to"),
         F.col("prd_end_dt").isNull().alias("is_current"))
-    order = [fold("product_number").asc_nulls_first(), F.col("valid_from").asc_nulls_first(),
-             F.col("product_id").asc_nulls_first(), F.col("category").asc_nulls_first()]
-    keyed = surrogate_key(rows, order, "version_key", [F.substring(fold("product_number"), 1, 4)])
-    return keyed.select("version_key", *rows.columns)
 
 
 def sales_by_version_key(spark: SparkSession, source_dir: str, as_of: str = AS_OF) -> DataFrame:
@@ -121,13 +125,14 @@ def sales_by_version_key(spark: SparkSession, source_dir: str, as_of: str = AS_O
     cost and attributes of its time.  Lines without a match stay, with NULL keys.
     """
     silver = silver_from_source(spark, source_dir, as_of)
-    versions, n_versions = stage(product_version_history(spark, source_dir, as_of).select(
-        "version_key", "product_id", fold("product_number").alias("_number"), "valid_from", "valid_to"))
-    customers = dim_customer(silver["crm_cust_info"], silver["erp_cust_az12"], silver["erp_loc_a101"]).materialized()
+    versions = numbered_versions(silver["crm_prd_info"]).select(
+        "version_key", F.col("prd_id").alias("product_id"), fold("prd_key").alias("_number"),
+        F.col("prd_start_dt").alias("valid_from"), F.col("prd_end_dt").alias("valid_to"))
+    customers = dim_customer(silver["crm_cust_info"], silver["erp_cust_az12"], silver["erp_loc_a101"]).counted()
     day = F.col("sls_order_dt")
     valid = (F.col("valid_from") <= day) & (F.col("valid_to").isNull() | (F.col("valid_to") >= day))
     with_version = attach_dimension(silver["crm_sales_details"], versions, fold("sls_prd_key"), F.col("_number"),
-                                    n_versions, extra=valid)
+                                    extra=valid)
     keyed = attach_dimension(with_version, customers.rows.select(F.col("customer_id").alias("_id"), "customer_key"),
                              F.col("sls_cust_id"), F.col("_id"), customers.count)
     fact = {source: name for source, name in FACT_COLUMNS.items() if source not in ("sls_ord_num", "product_key")}

@@ -39,7 +39,6 @@ from strata.operators.rows import current_versions, drop_null_keys, project_rena
 from strata.operators.windows import dedupe_latest, repair_validity, surrogate_key
 from strata.plans.layers import silver_from_source
 from strata.plans.warehouse import (
-    CUSTOMER_BUCKET_WIDTH,
     customer_enrichment,
     dim_customer,
     dim_product,
@@ -193,9 +192,7 @@ def repaired_validity(spark: SparkSession, source_dir: str) -> DataFrame:
 def customer_keys(spark: SparkSession, source_dir: str, as_of: str = AS_OF) -> DataFrame:
     """Gap-free surrogate keys of the deduplicated customers, in customer id order."""
     customers = silver_customers(read_extract(spark, source_dir, "crm_cust_info"), as_of)
-    buckets = [F.floor(F.col("cst_id") / CUSTOMER_BUCKET_WIDTH)]
-    keyed = surrogate_key(customers.select("cst_id"), [F.col("cst_id").asc_nulls_first()], "customer_key", buckets)
-    return keyed.select("cst_id", "customer_key")
+    return surrogate_key(customers.select("cst_id"), [F.col("cst_id").asc_nulls_first()], "customer_key")
 
 
 def customer_erp_matches(spark: SparkSession, source_dir: str, as_of: str = AS_OF) -> DataFrame:

@@ -43,7 +43,6 @@ from strata.operators.joins import (
 )
 from strata.operators.rows import current_versions, drop_null_keys, stamp_load_time
 from strata.operators.windows import dedupe_latest, repair_validity, surrogate_key
-from strata.session import stage
 
 # ---------------------------------------------------------------- silver
 
@@ -151,20 +150,12 @@ class Dimension:
     rows: DataFrame
     count: int | None = None
 
-    def materialized(self) -> Dimension:
-        """The dimension computed once and written as Parquet to the shared checkpoint folder.
+    def counted(self) -> Dimension:
+        """The dimension with its exact row count, which lets joins decide whether to broadcast it.
 
-        Later joins read the stored rows instead of recomputing the
-        deduplication, enrichment and numbering, and the exact row count,
-        observed during the write, lets joins decide whether to broadcast.
+        Numbering has stored the rows already, so this neither recomputes nor copies them.
         """
-        rows, count = stage(self.rows)
-        return Dimension(rows, count)
-
-# Customer ids per numbering bucket; a bucket is a contiguous id range.
-CUSTOMER_BUCKET_WIDTH = 65536
-# Leading characters of the product number that split one start date into buckets.
-PRODUCT_BUCKET_PREFIX = 4
+        return Dimension(self.rows, self.rows.count())
 
 
 def customer_enrichment(customers: DataFrame, demographics: DataFrame, locations: DataFrame,
@@ -198,8 +189,7 @@ def dim_customer(customers: DataFrame, demographics: DataFrame, locations: DataF
     order = [F.col(c).asc_nulls_first() for c in
              ("customer_id", "country", "birthdate", "gender", "customer_number", "first_name", "last_name",
               "marital_status", "create_date")]
-    buckets = [F.floor(F.col("customer_id") / CUSTOMER_BUCKET_WIDTH)]
-    keyed = surrogate_key(rows, order, "customer_key", buckets)
+    keyed = surrogate_key(rows, order, "customer_key")
     return Dimension(keyed.select("customer_key", *rows.columns))
 
 
@@ -228,8 +218,7 @@ def dim_product(products: DataFrame, categories: DataFrame,
     order = [F.col("start_date").asc_nulls_first(), fold("product_number").asc_nulls_first(),
              F.col("product_id").asc_nulls_first()] + \
             [F.col(c).asc_nulls_first() for c in ("category", "subcategory", "maintenance")]
-    buckets = [F.col("start_date"), F.substring(fold("product_number"), 1, PRODUCT_BUCKET_PREFIX)]
-    keyed = surrogate_key(rows, order, "product_key", buckets)
+    keyed = surrogate_key(rows, order, "product_key")
     return Dimension(keyed.select("product_key", *rows.columns))
 
 
@@ -292,7 +281,7 @@ class Star:
 
 
 def build_star(silver: dict[str, DataFrame], max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> Star:
-    """Build both dimensions from the six silver tables and store them; the fact is derived on demand."""
+    """Build both dimensions from the six silver tables; the fact is derived on demand."""
     customers = dim_customer(silver["crm_cust_info"], silver["erp_cust_az12"], silver["erp_loc_a101"])
     products = dim_product(silver["crm_prd_info"], silver["erp_px_cat_g1v2"], max_broadcast_rows)
-    return Star(customers.materialized(), products.materialized(), silver["crm_sales_details"], max_broadcast_rows)
+    return Star(customers.counted(), products.counted(), silver["crm_sales_details"], max_broadcast_rows)

@@ -94,14 +94,22 @@ def test_dedupe_survivor_does_not_depend_on_partitioning(spark):
 def test_surrogate_keys_are_gap_free_under_any_partitioning(spark):
     df = spark.range(0, 5000).select((F.col("id") * 7919 % 100003).alias("k"), (F.col("id") % 3).alias("dup"))
     for parts in (1, 4, 13):
-        keyed = surrogate_key(df.repartition(parts), [F.col("k").asc(), F.col("dup").asc()], "key",
-                              [F.floor(F.col("k") / 1000)])
+        keyed = surrogate_key(df.repartition(parts), [F.col("k").asc(), F.col("dup").asc()], "key")
         keys = sorted(r.key for r in keyed.collect())
         assert keys == list(range(1, 5001))
         first = keyed.orderBy("key").select("k").limit(3).collect()
         assert [r.k for r in first] == sorted(r.k for r in df.orderBy("k").limit(3).collect())
 
 
+def test_numbering_spreads_rows_that_share_a_date_and_a_prefix(spark):
+    # Made up: one start date and one number prefix for all products.
+    df = spark.range(20000).select(F.lit("2024-01-01").alias("day"), F.format_string("BIKE-%06d", "id").alias("number"))
+    keyed = surrogate_key(df.repartition(6), [F.col("day").asc(), F.col("number").asc()], "key", num_partitions=8)
+    assert keyed.where(F.substring("number", 6, 6).cast("long") + 1 == F.col("key")).count() == 20000
+    sizes = [r["count"] for r in spark.read.parquet(*keyed.inputFiles()).groupBy(F.input_file_name()).count().collect()]
+    assert len(sizes) == 8 and max(sizes) < 2 * 20000 / 8
+
+
 def test_text_over_fifty_characters_fails(spark):
     df = spark.createDataFrame([(1, "x" * 51)], "prd_id bigint, prd_nm string")
     schema = SILVER["crm_prd_info"]
