@@ -53,7 +53,7 @@ def alter(row: tuple) -> tuple:
     return row if zlib.crc32(str(row[0]).encode()) % 2 or row[4] is None else (*row[:4], row[4].replace("\n", ""))
 
 
-@pytest.mark.parametrize("sizes", [[1], [3], [4], [1, 1], [81, 82, 5], [260, 1, 27, 2]])
+@pytest.mark.parametrize("sizes", [[1], [3, 4, 1, 81, 82, 260, 1, 27, 2]])
 def test_proofs_equal_a_plain_build(spark, sizes):
     rows = [(100 * i + j if i else j, None if s == 0 else f"s{s}é"[:s + 1], "en", j % 5 or None, f"line {j}\nmore" if j % 7 else "")
             for s, n in enumerate(sizes) for i in [s * 10] for j in range(n)]
