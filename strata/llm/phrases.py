@@ -34,8 +34,9 @@ from strata.session import stage
 
 ENDS = b".,;:!?\n\x0b\x0c\r"  # no phrase goes across these
 NO_LANGUAGE = "und"
-SHARD_BYTES = 32 << 20
+SHARD_BYTES = 8 << 20
 WORD_CELLS, PAIR_CELLS = 1 << 24, 1 << 26  # cells of the hash tables; one bit each is sent to the tasks
+BROADCAST_PHRASES = 50_000  # more part counts than this are joined by shuffle
 BITMAP_BITS = 8 * 4096  # how many positions one of Spark's bitmaps covers
 # Upper case and phrase ends as one translation; a break is then written as a word of its own.
 PLAIN = bytes.maketrans(string.ascii_uppercase.encode() + ENDS, string.ascii_lowercase.encode() + b"\n" * len(ENDS))
@@ -264,12 +265,12 @@ def collocations(phrases: DataFrame, covered_percent: int = 80) -> DataFrame:
     word = F.split("phrase", " ")
     cuts = alone.select("language", "phrase", "count", F.explode(F.sequence(F.lit(1), F.col("n_words") - 1)).alias("cut"),
                         word.alias("words"), "n_words")
-    key = F.struct("language", "phrase")
+    key = F.concat_ws("\t", "language", "phrase")  # no phrase holds a tab
     parts = phrases.where(F.col("phrase").isNotNull()).select(key.alias("part"), F.col("count").alias("part_count"))
     known, n_parts = stage(parts)
     for side, at, size in (("left", F.lit(1), F.col("cut")), ("right", F.col("cut") + 1, F.col("n_words") - F.col("cut"))):
-        part = F.struct("language", F.array_join(F.slice("words", at, size), " ").alias("phrase"))
-        cuts = attach_dimension(cuts.withColumn("_part", part), known, F.col("_part"), F.col("part"), n_parts) \
+        part = F.concat_ws("\t", "language", F.array_join(F.slice("words", at, size), " "))
+        cuts = attach_dimension(cuts.withColumn("_part", part), known, F.col("_part"), F.col("part"), n_parts, BROADCAST_PHRASES) \
             .drop("_part", "part").withColumnRenamed("part_count", f"{side}_count")
     score = F.expr("CAST(2000000 AS DECIMAL(7,0)) * CAST(count AS DECIMAL(20,0)) DIV (left_count + right_count)")
     lowest = F.min(F.struct(score.alias("score"), "cut", "left_count", "right_count")).alias("lowest")
