@@ -36,7 +36,11 @@ def merge_lines(base: DataFrame, changes: DataFrame, columns: Sequence[str],
     Adds ``source`` ('base' or 'feed').  Keys compare with NULLs equal, and
     applying the same changes again gives the same result.
     """
-    winners = latest_per_key(changes, columns, order)
+    return replace_lines(base, latest_per_key(changes, columns, order), columns)
+
+
+def replace_lines(base: DataFrame, winners: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Base rows whose key has no winner, plus all ``winners`` (one row per key, from ``latest_per_key``)."""
     changed = winners.select("_k_order", "_k_product")
     b = base.select(*line_key(), *columns)
     kept = b.join(changed, b["_k_order"].eqNullSafe(changed["_k_order"])

@@ -1,30 +1,27 @@
 """Warehouse loads: source files -> bronze -> silver -> gold views, with a load audit.
 
 ``load_bronze`` and ``load_silver`` refresh their six tables in a fixed order
-and stop at the first failure; every table load appends one audit row
-(rows read, written and rejected, status, error message and SQL state, start
-time and duration).  Rows written and rejected are observed metrics gathered
-during the write, so the data is not read a second time to count it.
+and stop at the first failure.  Every table load and every run is recorded in
+the audit (``strata.plans.audit``), and every rejected line is kept.  Rows are
+counted during the write, so the data is not read a second time to count it.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-import time
 from collections.abc import Callable
-from dataclasses import dataclass
 
-from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from strata import AS_OF_DEFAULT
 from strata.operators.joins import without_dimension
+from strata.plans.audit import LoadError, Run, TableLoad, keep_rejects, load_run
 from strata.plans.gold_views import GOLD_VIEWS, publish_gold
 from strata.plans.star import cleansed_products
 from strata.plans.warehouse import SILVER_BUILDERS
 from strata.schemas import BRONZE, SILVER, SOURCE_FILES, TABLE_ORDER
-from strata.sources.delimited import read_delimited
+from strata.sources.delimited import first_fault, parse_delimited, read_lines
 from strata.sources.extracts import read_extracts
 from strata.sources.tables import (
     Warehouse,
@@ -34,81 +31,18 @@ from strata.sources.tables import (
     fresh_warehouse,
     full_refresh,
     init_layers,
+    point_table,
     scan_table,
+    write_version,
 )
 
 MAX_ERRORS = 10
-AUDIT_SCHEMA = ("batch string, table_name string, rows_read bigint, rows_written bigint, rows_rejected bigint, "
-                "status string, error_message string, sql_state string, started_at timestamp_ntz, seconds double")
-
-
-class LoadError(RuntimeError):
-    """A table load failed; the message names the table and the cause."""
 
 
 class TooManyRejects(LoadError):
     """A source file had more unconvertible rows than allowed."""
 
 
-@dataclass
-class TableLoad:
-    """Outcome of one table load, as recorded in the audit."""
-
-    batch: str
-    table_name: str
-    rows_read: int | None = None
-    rows_written: int | None = None
-    rows_rejected: int | None = None
-    status: str = "ok"
-    error_message: str | None = None
-    sql_state: str | None = None
-    started_at: dt.datetime | None = None
-    seconds: float | None = None
-
-    def as_row(self) -> tuple:
-        return (self.batch, self.table_name, self.rows_read, self.rows_written, self.rows_rejected, self.status,
-                self.error_message, self.sql_state, self.started_at, self.seconds)
-
-
-def audit_path(wh: Warehouse) -> str:
-    return f"{wh.root.rstrip('/')}/audit/load_audit"
-
-
-def append_audit(wh: Warehouse, loads: list[TableLoad]) -> None:
-    """Append audit rows; earlier rows are never rewritten."""
-    if loads:
-        wh.spark.createDataFrame([x.as_row() for x in loads], AUDIT_SCHEMA) \
-            .coalesce(1).write.mode("append").parquet(audit_path(wh))
-
-
-def read_audit(wh: Warehouse) -> DataFrame:
-    """The audit table: one row per table load of every run."""
-    return wh.spark.read.schema(AUDIT_SCHEMA).parquet(audit_path(wh))
-
-
-def _error_details(exc: BaseException) -> tuple[str, str | None]:
-    if isinstance(exc, PySparkException):
-        return str(exc), exc.getSqlState()
-    return str(exc), None
-
-
-def _run_load(wh: Warehouse, batch: str, table: str, work: Callable[[TableLoad], None]) -> TableLoad:
-    """Run one table load, record its audit row, and re-raise a failure after recording it."""
-    record = TableLoad(batch, table, started_at=dt.datetime.now().replace(microsecond=0))
-    clock = time.monotonic()
-    try:
-        work(record)
-    except Exception as exc:
-        record.status = "failed"
-        record.error_message, record.sql_state = _error_details(exc)
-        record.seconds = time.monotonic() - clock
-        append_audit(wh, [record])
-        raise LoadError(f"{batch} load of {table} failed: {record.error_message}") from exc
-    record.seconds = time.monotonic() - clock
-    append_audit(wh, [record])
-    return record
-
-
 def ensure_tables(wh: Warehouse) -> None:
     """Create the layer databases and any missing bronze and silver table.
 
@@ -123,46 +57,57 @@ def ensure_tables(wh: Warehouse) -> None:
         ensure_table(wh, "silver", table, SILVER[table])
 
 
-def load_bronze_table(wh: Warehouse, table: str, path: str, max_errors: int = MAX_ERRORS) -> TableLoad:
-    """Load one delimited source file into its bronze table.
+def load_bronze_lines(run: Run, table: str, read: Callable[[], DataFrame], source: str,
+                      max_errors: int = MAX_ERRORS) -> TableLoad:
+    """Load the data lines of one source file into its bronze table.
 
-    Lines are read with the declared schema; rows that do not convert or have
-    the wrong field count are rejected and counted in the same pass as the
-    write.  More than ``max_errors`` rejects fail the load and keep the
-    table's previous contents.
+    ``read`` gives the lines; it is called within the load, so that a missing
+    file is recorded as its failure.  Lines that do not convert or have the wrong
+    field count are rejected.  One pass writes both: valid rows to the table's
+    new version, rejected lines beside them, from where they go to the history
+    of rejects with their reason (and ``line_no``, if the lines have it).  More
+    than ``max_errors`` rejects fail the load, which keeps the table's previous
+    contents; the rejects are kept all the same.
     """
-    schema = BRONZE[table]
+    wh, schema = run.wh, BRONZE[table]
 
     def work(record: TableLoad) -> None:
-        parsed = read_delimited(wh.spark, path, schema)
-        obs = Observation(f"bronze_{table}_{time.monotonic_ns()}")
-        counted = parsed.observe(obs, F.count(F.lit(1)).alias("read"),
-                                 F.count("reject_reason").alias("rejected"))
-        good = counted.where(F.col("reject_reason").isNull())
-        staged_rows = conform_schema(good, schema)
-        location = wh.new_version_path("bronze", table)
-        staged_rows.write.parquet(location)
-        metrics = obs.get
-        record.rows_read = int(metrics["read"])
-        record.rows_rejected = int(metrics["rejected"])
+        lines = read()
+        numbered = lines if "line_no" in lines.columns else lines.withColumn("line_no", F.lit(None).cast("int"))
+        judged = parse_delimited(numbered.select("line_no", "line"), "line", schema)
+        bad = F.col("reject_reason").isNotNull()
+        both = judged.select(*schema.names, F.when(bad, F.col("line_no")).alias("line_no"),
+                             F.when(bad, F.col("line")).alias("line"), bad.alias("rejected"))
+        location, record.rows_read = write_version(wh, both, "bronze", table, ["rejected"])
+        stored = StructType([*schema.fields, *both.schema.fields[len(schema.fields):]])
+        rejects = wh.spark.read.schema(stored).parquet(location).where("rejected")
+        record.rows_rejected = rejects.count()
+        if record.rows_rejected:
+            keep_rejects(wh, run.run_id, table, rejects.select("line_no", "line", first_fault(schema).alias("fault"))
+                         .select("line_no", "fault.*", "line"))
         if record.rows_rejected > max_errors:
             delete_path(wh.spark, location)
-            raise TooManyRejects(f"{record.rows_rejected} rejected rows in {path}, more than {max_errors}")
-        wh.spark.sql(f"ALTER TABLE {wh.qualified('bronze', table)} SET LOCATION '{location}'")
-        wh.spark.catalog.refreshTable(wh.qualified("bronze", table))
+            raise TooManyRejects(f"{record.rows_rejected} rejected rows in {source}, more than {max_errors}")
+        point_table(wh, "bronze", table, f"{location}/rejected=false")
         record.rows_written = record.rows_read - record.rows_rejected
 
-    return _run_load(wh, "bronze", table, work)
+    return run.load(table, work)
+
+
+def load_bronze_table(wh: Warehouse, table: str, path: str, max_errors: int = MAX_ERRORS) -> TableLoad:
+    """Load one delimited source file into its bronze table, as a run of its own."""
+    with load_run(wh, "bronze") as run:
+        return load_bronze_lines(run, table, lambda: read_lines(wh.spark, path), path, max_errors)
 
 
-def load_bronze(wh: Warehouse, source_root: str, max_errors: int = MAX_ERRORS) -> list[TableLoad]:
+def load_bronze(wh: Warehouse, source_root: str, max_errors: int = MAX_ERRORS, run_id: str | None = None) -> list[TableLoad]:
     """Refresh the six bronze tables from the source files, stopping at the first failure."""
     ensure_tables(wh)
-    loads = []
-    for table in TABLE_ORDER:
-        path = f"{source_root.rstrip('/')}/{SOURCE_FILES[table]}"
-        loads.append(load_bronze_table(wh, table, path, max_errors))
-    return loads
+    with load_run(wh, "bronze", run_id) as run:
+        for table in TABLE_ORDER:
+            path = f"{source_root.rstrip('/')}/{SOURCE_FILES[table]}"
+            load_bronze_lines(run, table, lambda path=path: read_lines(wh.spark, path), path, max_errors)
+    return run.loads
 
 
 def load_silver(wh: Warehouse, as_of: str = AS_OF_DEFAULT,
@@ -175,20 +120,20 @@ def load_silver(wh: Warehouse, as_of: str = AS_OF_DEFAULT,
     later tables keep their previous contents.
     """
     ensure_tables(wh)
-    loads = []
-    for table in TABLE_ORDER:
-        source = bronze[table] if bronze is not None else scan_table(wh, "bronze", table)
-
-        def work(record: TableLoad, table=table, source=source) -> None:
-            # A count of a Parquet table reads only file footers; an observed count on the source
-            # would be summed over every job that scans it (range sampling scans it twice).
-            record.rows_read = source.count()
-            result = conform_schema(SILVER_BUILDERS[table](source, as_of), SILVER[table])
-            record.rows_written = full_refresh(wh, result, "silver", table)
-            record.rows_rejected = 0
-
-        loads.append(_run_load(wh, "silver", table, work))
-    return loads
+    with load_run(wh, "silver") as run:
+        for table in TABLE_ORDER:
+            source = bronze[table] if bronze is not None else scan_table(wh, "bronze", table)
+
+            def work(record: TableLoad, table=table, source=source) -> None:
+                # A count of a Parquet table reads only file footers; an observed count on the source
+                # would be summed over every job that scans it (range sampling scans it twice).
+                record.rows_read = source.count()
+                result = conform_schema(SILVER_BUILDERS[table](source, as_of), SILVER[table])
+                record.rows_written = full_refresh(wh, result, "silver", table)
+                record.rows_rejected = 0
+
+            run.load(table, work)
+    return run.loads
 
 
 def warehouse_counts(wh: Warehouse) -> DataFrame:

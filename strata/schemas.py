@@ -154,6 +154,9 @@ GOLD_COMMENTS = {
 # One text line of a sales delivery file, as the landing area records it.
 FEED_LINES = _schema("file_name string, delivered_at timestamp_ntz, line_no int, line string")
 
+# One text line of an extract file of a past load.
+ARCHIVE_LINES = _schema("load_id bigint, table_name string, line_no int, line string")
+
 # An accepted delivery line, typed like the sales extract.
 FEED_ROWS = _schema(
     "file_name string, line_no int, delivered_at timestamp_ntz, sls_ord_num string, "

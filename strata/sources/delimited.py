@@ -84,6 +84,26 @@ def parse_delimited(lines: DataFrame, line: str, schema: StructType, sep: str =
                          F.col(line), "reject_reason")
 
 
+def first_fault(schema: StructType, sep: str = ",", text_limit: int = TEXT_LIMIT, line: str = "line") -> Column:
+    """Why a rejected ``line`` does not fit ``schema``: ``reason`` and ``column_name`` of its leftmost faulty field.
+
+    Reasons are ``field_count`` (no column), ``too_long`` and ``not_convertible``;
+    both fields are NULL for a valid line.
+    """
+    fields = F.split(F.col(line), re.escape(sep), -1)
+
+    def fault(reason: str, column: str | None) -> Column:
+        return F.struct(F.lit(reason).alias("reason"), F.lit(column).cast("string").alias("column_name"))
+
+    found = F.when(F.size(fields) != len(schema.fields), fault("field_count", None))
+    for i, f in enumerate(schema.fields):
+        raw = _field(fields, i)
+        found = found.when(F.length(raw) > text_limit, fault("too_long", f.name))
+        if not isinstance(f.dataType, StringType):
+            found = found.when((raw != "") & ~_convert(raw, f.dataType)[1], fault("not_convertible", f.name))
+    return found
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Data lines of delimited files under ``path``: the header line of each file and
     empty lines are skipped; line ends (``\\n`` or ``\\r\\n``) are removed.

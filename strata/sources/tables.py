@@ -5,32 +5,53 @@ session catalog.  A table is an external Parquet table whose location is one
 *version folder* under ``<root>/<layer>/<table>/``.  A refresh writes the new
 contents to a fresh version folder and repoints the table only after the write
 succeeded, so a failed load leaves the previous contents readable and a rerun
-replaces rather than appends.  Superseded version folders are left in place
-for the storage's own retention to clear.
+replaces rather than appends.
+
+Tables that deliveries are merged into (``MERGE_KEYS``) are kept in *parts*: rows
+are dealt by a hash of their key to a fixed number of catalog partitions, each
+with a location of its own.  A merge writes the parts it touches anew and
+repoints only these.
+
+A warehouse object knows the version folders made through it.  ``reset_layers``
+removes their files; versions from earlier sessions are left to the storage's
+own retention.
 """
 
 from __future__ import annotations
 
 import uuid
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+from strata.functions.cleanse import fold
 from strata.schemas import TEXT_LIMIT
 from strata.session import checkpoint_dir
 
 LAYERS = ("bronze", "silver", "gold")
+# Tables kept in parts, with the columns of the key that decides a row's part (case and trailing spaces ignored).
+MERGE_KEYS = {("silver", "crm_sales_details"): ("sls_ord_num", "sls_prd_key")}
+PART = "merge_part"
+PARTS_PROPERTY = "strata.parts"
 
 
 @dataclass
 class Warehouse:
-    """Where a warehouse keeps its tables: a storage root and a database-name prefix."""
+    """Where a warehouse keeps its tables: a storage root and a database-name prefix.
+
+    ``parts`` is the number of parts that new tables with a merge key get.  It
+    stays with the table, so choose it for the size the table will reach: a part
+    is the least that a merge rewrites.
+    """
 
     spark: SparkSession
     root: str
     prefix: str = "dwh"
+    parts: int = 16
+    made: list[str] = field(default_factory=list, repr=False)
 
     def database(self, layer: str) -> str:
         return f"{self.prefix}_{layer}"
@@ -42,7 +63,9 @@ class Warehouse:
         return f"{self.root.rstrip('/')}/{layer}/{table}"
 
     def new_version_path(self, layer: str, table: str) -> str:
-        return f"{self.table_root(layer, table)}/v-{uuid.uuid4().hex}"
+        path = f"{self.table_root(layer, table)}/v-{uuid.uuid4().hex}"
+        self.made.append(path)
+        return path
 
 
 def fresh_warehouse(spark: SparkSession, prefix: str | None = None) -> Warehouse:
@@ -53,14 +76,27 @@ def fresh_warehouse(spark: SparkSession, prefix: str | None = None) -> Warehouse
 
 
 def init_layers(wh: Warehouse, reset: bool = False) -> None:
-    """Create the three layer databases; drop them first (with their tables) when ``reset``."""
+    """Create the three layer databases; with ``reset``, drop them first with all they hold (see ``reset_layers``)."""
+    if reset:
+        reset_layers(wh)
     for layer in LAYERS:
-        if reset:
-            wh.spark.sql(f"DROP DATABASE IF EXISTS {wh.database(layer)} CASCADE")
         wh.spark.sql(f"CREATE DATABASE IF NOT EXISTS {wh.database(layer)} "
                      f"LOCATION '{wh.root.rstrip('/')}/{layer}/_database'")
 
 
+def reset_layers(wh: Warehouse) -> None:
+    """Drop the layers with their tables and views, then remove every version folder made through ``wh``.
+
+    Superseded versions and what failed writes left are removed too.  Nothing
+    outside these folders is touched.
+    """
+    for layer in LAYERS:
+        wh.spark.sql(f"DROP DATABASE IF EXISTS {wh.database(layer)} CASCADE")
+    while wh.made:
+        delete_path(wh.spark, wh.made[-1])
+        wh.made.pop()  # only now, so that a reset that stopped here can be repeated
+
+
 def _ddl_columns(schema: StructType) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
 
@@ -68,10 +104,14 @@ def _ddl_columns(schema: StructType) -> str:
 def define_table(wh: Warehouse, layer: str, name: str, schema: StructType) -> str:
     """Drop the table if present and recreate it empty, at a fresh location."""
     location = wh.new_version_path(layer, name)
-    wh.spark.createDataFrame([], schema).write.parquet(location)
+    columns, parted = _ddl_columns(schema), ""
+    if (layer, name) in MERGE_KEYS:
+        columns += f", {PART} int"
+        parted = f"PARTITIONED BY ({PART}) TBLPROPERTIES ('{PARTS_PROPERTY}' = '{wh.parts}')"
+    else:
+        wh.spark.createDataFrame([], schema).write.parquet(location)
     wh.spark.sql(f"DROP TABLE IF EXISTS {wh.qualified(layer, name)}")
-    wh.spark.sql(f"CREATE TABLE {wh.qualified(layer, name)} ({_ddl_columns(schema)}) "
-                 f"USING parquet LOCATION '{location}'")
+    wh.spark.sql(f"CREATE TABLE {wh.qualified(layer, name)} ({columns}) USING parquet {parted} LOCATION '{location}'")
     return location
 
 
@@ -86,8 +126,8 @@ def ensure_table(wh: Warehouse, layer: str, name: str, schema: StructType) -> No
 
 
 def scan_table(wh: Warehouse, layer: str, name: str) -> DataFrame:
-    """Read a whole table or view by layer and name."""
-    return wh.spark.table(wh.qualified(layer, name))
+    """Read a whole table or view by layer and name, without the number of a row's part."""
+    return wh.spark.table(wh.qualified(layer, name)).drop(PART)
 
 
 def conform_schema(df: DataFrame, schema: StructType, text_limit: int = TEXT_LIMIT) -> DataFrame:
@@ -107,32 +147,96 @@ def conform_schema(df: DataFrame, schema: StructType, text_limit: int = TEXT_LIM
     return df.select(*cols)
 
 
+def _folder(spark: SparkSession, path: str) -> tuple:
+    """The file system that holds ``path``, and the path as this system takes it."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), place
+
+
 def delete_path(spark: SparkSession, path: str) -> None:
-    """Remove a folder this process has just written (a failed staging folder)."""
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    fs.delete(jpath, True)
+    """Remove a folder that this process has written."""
+    files, place = _folder(spark, path)
+    files.delete(place, True)
 
 
-def full_refresh(wh: Warehouse, df: DataFrame, layer: str, name: str) -> int:
-    """Replace the table's contents with ``df``; returns the rows written.
+def data_files(wh: Warehouse, layer: str, name: str) -> set[str]:
+    """All data files in a table's storage, those of superseded versions included."""
+    files, place = _folder(wh.spark, wh.table_root(layer, name))
+    found = set()
+    if files.exists(place):
+        each = files.listFiles(place, True)
+        while each.hasNext():
+            found.add(each.next().getPath().toString())
+    return {f for f in found if f.endswith(".parquet")}
+
+
+def write_version(wh: Warehouse, df: DataFrame, layer: str, name: str, by: Sequence[str] = ()) -> tuple[str, int]:
+    """Write ``df`` to a fresh version folder; returns the folder and the rows written.
 
-    The rows are counted during the write (an observed metric, no extra
-    pass).  The table is repointed only after the write finished; if the write
-    fails, the partly written folder is removed and the table keeps its
-    previous contents.
+    The rows are counted during the write (an observed metric, no extra pass).
+    If the write fails, the partly written folder is removed.
     """
     location = wh.new_version_path(layer, name)
-    obs = Observation(f"refresh_{layer}_{name}_{uuid.uuid4().hex[:8]}")
+    obs = Observation(f"rows_{uuid.uuid4().hex[:12]}")
     try:
-        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.parquet(location)
+        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.partitionBy(*by).parquet(location)
     except Exception:
         delete_path(wh.spark, location)
         raise
+    return location, int(obs.get["rows"])
+
+
+def point_table(wh: Warehouse, layer: str, name: str, location: str) -> None:
+    """Let a table show the files of another folder from now on."""
     wh.spark.sql(f"ALTER TABLE {wh.qualified(layer, name)} SET LOCATION '{location}'")
     wh.spark.catalog.refreshTable(wh.qualified(layer, name))
-    return int(obs.get["rows"])
+
+
+def full_refresh(wh: Warehouse, df: DataFrame, layer: str, name: str) -> int:
+    """Replace the table's contents with ``df``; returns the rows written.
+
+    The table is repointed only after the write finished; if the write fails,
+    it keeps its previous contents.
+    """
+    if (layer, name) in MERGE_KEYS:
+        return replace_parts(wh, df.withColumn(PART, part_of(wh, layer, name)), layer, name, whole=True)
+    location, rows = write_version(wh, df, layer, name)
+    point_table(wh, layer, name, location)
+    return rows
+
+
+def part_of(wh: Warehouse, layer: str, name: str, key: Sequence[Column] | None = None) -> Column:
+    """The part of a stored table that a row belongs to, by its merge key (by default that of the table's own columns)."""
+    parts = wh.spark.sql(f"SHOW TBLPROPERTIES {wh.qualified(layer, name)} ('{PARTS_PROPERTY}')").first()["value"]
+    key = key or [fold(c) for c in MERGE_KEYS[layer, name]]
+    return F.pmod(F.xxhash64(*key), F.lit(int(parts))).cast("int")
+
+
+def replace_parts(wh: Warehouse, df: DataFrame, layer: str, name: str, whole: bool = False) -> int:
+    """Replace the parts of a table that occur in ``df`` (in its column ``PART``); returns the rows written.
+
+    All rows are written before the first part is repointed, and the other
+    parts keep their files.  With ``whole``, parts absent from ``df`` become empty.
+    Parts are repointed one by one, so repeat a call that was stopped there.
+    """
+    table = wh.qualified(layer, name)
+    location, rows = write_version(wh, df.hint("rebalance", PART), layer, name, [PART])
+    written = {r[0] for r in wh.spark.read.schema(df.schema).parquet(location).select(PART).distinct().collect()}
+    known = {int(r[0].split("=")[1]) for r in wh.spark.sql(f"SHOW PARTITIONS {table}").collect()}
+
+    def at(part: int) -> str:
+        return f"LOCATION '{location}/{PART}={part}'"
+
+    for part in sorted(written & known):
+        wh.spark.sql(f"ALTER TABLE {table} PARTITION ({PART} = {part}) SET {at(part)}")
+    if written - known:
+        added = " ".join(f"PARTITION ({PART} = {part}) {at(part)}" for part in sorted(written - known))
+        wh.spark.sql(f"ALTER TABLE {table} ADD {added}")
+    if whole and known - written:
+        gone = ", ".join(f"PARTITION ({PART} = {part})" for part in sorted(known - written))
+        wh.spark.sql(f"ALTER TABLE {table} DROP {gone}")
+    wh.spark.catalog.refreshTable(table)
+    return rows
 
 
 def publish_view(wh: Warehouse, layer: str, name: str, select: str, comments: dict[str, str]) -> None:

@@ -8,13 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from strata.plans.audit import read_audit, read_rejects, read_runs
 from strata.plans.loads import (
     LoadError,
     load_bronze,
     load_bronze_table,
     load_silver,
     publish_gold,
-    read_audit,
     warehouse_counts,
 )
 from strata.plans.warehouse import build_star
@@ -103,6 +103,11 @@ def test_reject_budget_and_failed_refresh_keeps_old_rows(spark, scratch, warehou
     assert (record.rows_written, record.rows_rejected) == (1, 10)
     audit = read_audit(warehouse).groupBy("status").count().collect()
     assert {r.status: r["count"] for r in audit} == {"ok": 2, "failed": 1}
+    runs = {(r.status, r.failed_table, r.tables_loaded, r.rows_loaded, r.rows_rejected) for r in read_runs(warehouse).collect()}
+    assert runs == {("ok", None, 1, 1, 0), ("failed", "erp_loc_a101", 0, 0, 11), ("ok", None, 1, 1, 10)}
+    rejects = read_rejects(warehouse)
+    assert rejects.count() == 21 and rejects.where((F.col("reason") == "field_count") & F.col("column_name").isNull()).count() == 21
+    assert rejects.join(read_audit(warehouse), "run_id").where("status = 'failed'").count() == 11
 
 
 def test_full_refresh_replaces_and_survives_a_failed_write(spark, warehouse):
