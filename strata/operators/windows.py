@@ -131,3 +131,30 @@ def version_periods(df: DataFrame, key: str, valid_from: str) -> DataFrame:
                .withColumn("is_current", F.col("valid_to").isNull()))
     return periods.select(key, *[F.col(f"_v.{c}").alias(c) for c in rest], F.col(valid_from).alias("valid_from"),
                           "valid_to", "is_current")
+
+
+def disjoint_periods(versions: DataFrame, key: Column, start: str, end: str, rank: str, kept: Sequence[str] = ()) -> DataFrame:
+    """Cut overlapping validity periods so that every day of a key has one version at most.
+
+    On each day the version with the latest ``start`` is taken, then the one with
+    the greatest ``rank``; ``start`` and ``end`` are dates, both valid, and a NULL
+    end means open.  Versions without a start, or ending before it, have no day.
+    Returns ``key``, ``valid_from``, ``valid_to`` (never NULL), ``rank`` and ``kept``.
+    Of versions with equal periods only one is looked at, so a key's share of the
+    work is bounded by the calendar, not by its rows.
+    """
+    last = F.coalesce(F.col(end), F.lit("9999-12-31").cast("date"))
+    best = versions.where(F.col(start) <= last).groupBy(key.alias("key"), F.col(start).alias("valid_from"), last.alias("valid_to")) \
+        .agg(F.max(F.struct(rank, *kept)).alias("version"))
+    in_order = F.array_sort(F.collect_list(F.struct("valid_from", "version", "valid_to")))
+
+    def lay_over(laid: Column, new: Column) -> Column:
+        def piece(old: Column, first: Column, until: Column) -> Column:
+            return F.struct(first.alias("valid_from"), old["version"].alias("version"), until.alias("valid_to"))
+        before = F.transform(laid, lambda p: piece(p, p["valid_from"], F.least(p["valid_to"], F.date_sub(new["valid_from"], 1))))
+        after = F.transform(laid, lambda p: piece(p, F.greatest(p["valid_from"], F.date_add(new["valid_to"], 1)), p["valid_to"]))
+        return F.filter(F.concat(before, F.array(new), after), lambda p: p["valid_from"] <= p["valid_to"])
+
+    cut = best.groupBy("key").agg(in_order.alias("versions"))
+    laid = F.aggregate(F.slice("versions", F.lit(2), F.size("versions")), F.slice("versions", 1, 1), lay_over)
+    return cut.select("key", F.inline(laid)).select("key", "valid_from", "valid_to", "version.*")

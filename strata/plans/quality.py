@@ -7,6 +7,8 @@ customers carry several versions, and how versions line up in time.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,13 +20,15 @@ from strata.functions.cleanse import (
     fold,
     trim_text,
 )
+from strata.operators.checks import run_checks, with_repeats
 from strata.operators.joins import attach_dimension, enrich_lookup
 from strata.operators.profile import column_profile, repeated_keys, union_all
 from strata.operators.rows import drop_null_keys
 from strata.operators.windows import surrogate_key, version_periods
-from strata.plans.layers import silver_from_source
+from strata.plans.layers import silver_from_source, star_from_source
 from strata.plans.warehouse import FACT_COLUMNS, build_star, dim_customer
 from strata.schemas import TABLE_ORDER
+from strata.session import checkpoint_dir
 from strata.sources.extracts import read_extract
 
 AS_OF = AS_OF_DEFAULT
@@ -138,3 +142,27 @@ def sales_by_version_key(spark: SparkSession, source_dir: str, as_of: str = AS_O
     fact = {source: name for source, name in FACT_COLUMNS.items() if source not in ("sls_ord_num", "product_key")}
     return keyed.select(F.col("sls_ord_num").alias("order_number"), "version_key", "product_id",
                         *[F.col(source).alias(name) for source, name in fact.items()])
+
+
+def star_checks(spark: SparkSession, source_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Rows of the gold star that break its catalog's promises, counted per check.
+
+    The failing rows are stored under the checkpoint folder, one folder for each
+    view, with the names of the checks they fail.
+    """
+    folder = f"{checkpoint_dir(spark).rstrip('/')}/strata-checks-{uuid.uuid4().hex}"
+    star = star_from_source(spark, source_dir, as_of)
+    customers = with_repeats(star.dim_customer.rows, F.col("customer_id"), "repeated")
+    products = with_repeats(star.dim_product.rows, fold("product_number"), "repeated")
+    amount, day = F.col("sales_amount"), F.col("order_date")
+    product = F.col("quantity").cast("long") * F.col("price")
+    results = run_checks(customers, {"customer_unique": F.col("repeated")}, f"{folder}/dim_customer") \
+        + run_checks(products, {"product_unique": F.col("repeated")}, f"{folder}/dim_product") \
+        + run_checks(star.fact_sales, {
+            "customer_known": F.col("customer_key").isNull(),
+            "product_known": F.col("product_key").isNull(),
+            "amount": amount.isNull() | product.isNull() | (amount != product),
+            "order_date": day.isNull(),
+            "date_sequence": (day > F.col("shipping_date")) | (day > F.col("due_date")),
+        }, f"{folder}/fact_sales")
+    return spark.createDataFrame(results, "check_name string, rows_checked bigint, rows_failed bigint")
