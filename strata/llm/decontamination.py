@@ -112,13 +112,14 @@ def near_matches(docs: DataFrame, counts: DataFrame, items: DataFrame, window: i
         .where(F.bit_count("bits") >= F.col("needed")).select("doc", "item").distinct()
 
 
-def benchmark_matches(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> DataFrame:
+def benchmark_matches(docs: DataFrame, items: DataFrame, window: int = WINDOW, altered: bool = True) -> DataFrame:
     """``docs`` rows (``doc``, ``words``) that share text with ``items`` rows (``item``, ``words``).
 
     ``starts`` holds the places where a whole window of the item begins, and
     ``size`` is the window's length; both are NULL in the rows of proximity
     matches, where the phrase may be altered.  An item shorter than ``window``
-    words is one window; one without words matches nothing.
+    words is one window; one without words matches nothing.  Proximity matches
+    are looked for only if ``altered`` is set.
     """
     filled, _ = stage(items.where(F.size("words") > 0))
     counts, _ = stage(term_counts(docs, filled))
@@ -134,17 +135,17 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, window: int = WINDOW) -
     hits = found.select("doc", "item", "size", F.transform(F.filter("starts", whole), lambda s: origin + s).alias("starts"))
     exact = hits.where(F.size("starts") > 0).groupBy("doc", "item").agg(
         F.first("size").alias("size"), F.array_distinct(F.flatten(F.collect_list("starts"))).alias("starts"))
-    return exact.unionByName(near_matches(docs, counts, filled, window), allowMissingColumns=True)
+    return exact.unionByName(near_matches(docs, counts, filled, window), allowMissingColumns=True) if altered else exact
 
 
 def contamination(docs: DataFrame, doc_id: str, text: str, items: DataFrame, item_id: str, item_text: str,
-                  window: int = WINDOW) -> DataFrame:
+                  window: int = WINDOW, altered: bool = True) -> DataFrame:
     """How much of each document is benchmark text.
 
     Per row of ``docs``: ``n_words``, ``n_hit`` (words inside an occurrence of
     a window), ``n_items`` and ``items`` (items with occurring windows, as
-    sorted strings), ``near_items`` (how many occur exactly or altered) and
-    ``contaminated``.  NULL texts and texts without words have zeros.  Every row
+    sorted strings), ``near_items`` (how many occur exactly or, with ``altered``,
+    in altered form) and ``contaminated``.  NULL texts and texts without words have zeros.  Every row
     is matched by itself, whatever its id.  Different texts under one item id
     count as one item; an item without an id counts, but has no name to list.
     """
@@ -152,7 +153,7 @@ def contamination(docs: DataFrame, doc_id: str, text: str, items: DataFrame, ite
     named = items.select(F.col(item_id).cast("string").alias("name"), words_of(F.col(item_text)).alias("words")).distinct()
     tests = with_row_keys(named).withColumnRenamed("_row", "item")
     names = _small(tests.select("item", "name"), F.coalesce(F.length("name"), F.lit(0)) + 24)
-    matches = benchmark_matches(worded.select("doc", "words"), tests.select("item", "words"), window).join(names, "item")
+    matches = benchmark_matches(worded.select("doc", "words"), tests.select("item", "words"), window, altered).join(names, "item")
     counted = F.struct("name", F.when(F.col("name").isNull(), F.col("item")).alias("unnamed"))
     spans = F.transform("starts", lambda s: F.sequence(s, s + F.col("size") - 1))
     exact = F.col("starts").isNotNull()

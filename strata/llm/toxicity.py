@@ -207,6 +207,7 @@ def score_toxicity(docs: DataFrame, text: str, model: bytes) -> DataFrame:
         for batch in batches:
             score = pa.array(net.scores(byte_values(batch.column(text))))
             yield pa.RecordBatch.from_arrays([*[batch.column(c) for c in kept], score], [*kept, "score"])
+        word_features.cache_clear()  # the worker lives on and later stages need its memory
 
     schema = ", ".join([*(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in kept), "score double"])
     return docs.select(*[F.col(f"`{c}`") for c in kept]).mapInArrow(scored, schema)
