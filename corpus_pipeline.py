@@ -46,7 +46,7 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, source_dir: str) ->
 def without_benchmark_text(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Documents that hold no passage of a benchmark item."""
     rows = with_row_keys(docs)
-    found = contamination(rows, "_row", "text", read_table(spark, source_dir, "benchmark"), "item_id", "text")
+    found = contamination(rows, "_row", "text", read_table(spark, source_dir, "benchmark"), "item_id", "text", altered=False)
     return rows.join(found.where("contaminated").select("_row"), "_row", "left_anti").select(COLUMNS)
 
 

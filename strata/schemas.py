@@ -111,43 +111,43 @@ GOLD = {
         "shipping_date date, due_date date, sales_amount int, quantity int, price int"),
 }
 
-# Column descriptions published as comments on the gold views.
+# Column descriptions published as comments on the gold views: where each value comes from and when it is NULL.
 GOLD_COMMENTS = {
     "dim_customer": {
-        "customer_key": "Surrogate key of the customer row, 1..N in customer id order.",
-        "customer_id": "CRM customer id.",
-        "customer_number": "The CR number printed on the customer's papers.",
-        "first_name": "Given name without outer spaces.",
-        "last_name": "Surname without outer spaces.",
-        "country": "Where the ERP places the customer; NULL if it has no entry.",
-        "marital_status": "Marital status: Married, Single or N/A.",
-        "gender": "Gender from the CRM, else from the ERP, else N/A.",
-        "birthdate": "Birth date from the ERP; NULL when unknown or in the future.",
-        "create_date": "Day on which the CRM stored the version used here.",
+        "customer_key": "Row number in order of customer_id, from 1. Changes when customers are added.",
+        "customer_id": "cst_id of the CRM. Repeated if the ERP has several entries for it.",
+        "customer_number": "cst_key of the CRM, unchanged.",
+        "first_name": "cst_firstname of the CRM without outer spaces.",
+        "last_name": "cst_lastname of the CRM without outer spaces.",
+        "country": "cntry of the ERP with DE, US and USA spelled out. N/A if blank, NULL without an ERP entry.",
+        "marital_status": "From the CRM codes S and M: Single, Married, or N/A for any other code.",
+        "gender": "CRM value if it is Female or Male, else the ERP value, else N/A.",
+        "birthdate": "bdate of the ERP. NULL if later than the load or without an ERP entry.",
+        "create_date": "cst_create_date of the newest CRM row for this cst_id.",
     },
     "dim_product": {
-        "product_key": "Surrogate key of the current product version, 1..N by start date and number.",
-        "product_id": "CRM id of the product version.",
-        "product_number": "Product number, the product key without its category part.",
-        "product_name": "Name as the CRM shows it.",
-        "category_id": "Category id derived from the product key.",
-        "category": "Top level of the ERP's product tree.",
-        "subcategory": "Second level of the ERP's product tree.",
-        "cost": "What one unit costs the company; 0 when unknown.",
-        "product_line": "Product line: Mountain, Road, Other Sales, Touring or N/A.",
-        "maintenance": "Yes or No: is servicing offered for the product?",
-        "start_date": "First day on which this version was valid.",
+        "product_key": "Row number in order of start_date and product_number, from 1. Changes when products are added.",
+        "product_id": "prd_id of the CRM. Only versions without an end date are listed.",
+        "product_number": "prd_key of the CRM from its seventh character on. Sales refer to it.",
+        "product_name": "prd_nm of the CRM, unchanged.",
+        "category_id": "First five characters of prd_key, with _ for -.",
+        "category": "cat of the ERP for category_id. NULL if the ERP lacks the id.",
+        "subcategory": "subcat of the ERP for category_id. NULL if the ERP lacks the id.",
+        "cost": "prd_cost of the CRM in whole currency units, 0 if missing.",
+        "product_line": "From the CRM codes M, R, S and T: Mountain, Road, Other Sales, Touring, or N/A.",
+        "maintenance": "maintenance of the ERP for category_id, Yes or No. NULL if the ERP lacks the id.",
+        "start_date": "prd_start_dt of the CRM without its time of day.",
     },
     "fact_sales": {
-        "order_number": "Sales order number.",
-        "product_key": "Surrogate key of the product sold; NULL when no current version matches.",
-        "customer_key": "Surrogate key of the buying customer; NULL when the customer is unknown.",
-        "order_date": "Day the customer ordered.",
-        "shipping_date": "Day the goods left.",
-        "due_date": "Last day for paying the line.",
-        "sales_amount": "Line amount in whole currency units, repaired from quantity and price.",
-        "quantity": "Units ordered on the line.",
-        "price": "Unit price in whole currency units, repaired when missing or negative.",
+        "order_number": "sls_ord_num of the CRM. Shared by all lines of an order.",
+        "product_key": "dim_product row with the line's product number, whatever the order date. NULL if there is none.",
+        "customer_key": "dim_customer row with the line's customer id. NULL if there is none.",
+        "order_date": "sls_order_dt read as yyyymmdd. NULL if it has not eight digits.",
+        "shipping_date": "sls_ship_dt read as yyyymmdd. NULL if it has not eight digits.",
+        "due_date": "sls_due_dt read as yyyymmdd. NULL if it has not eight digits.",
+        "sales_amount": "sls_sales, or quantity times price where it is missing, not positive or different.",
+        "quantity": "sls_quantity of the CRM, unchanged.",
+        "price": "sls_price without its sign, or sls_sales divided by quantity where it is missing or 0.",
     },
 }
 
