@@ -8,9 +8,10 @@ the one and shifts the other, so phrases are listed length by length with their
 counts, up to the longest length wanted.  Shard counts are then added up.
 
 Most word sequences are rare, and listing them would cost far more than the
-text itself.  Two passes before therefore add up word and word pair counts in
-tables of fixed size, addressed by hash.  A word or pair whose cell stays below
-the smallest count cannot be part of a frequent phrase, so texts are cut there.
+text itself.  Three passes before therefore add up counts of words, pairs and
+triples in tables of fixed size, addressed by hash.  What stays below the
+smallest count with its whole cell cannot be part of a frequent phrase: texts are
+cut at such words and pairs, and phrases with such triples are not extended.
 Sequences that share a cell can only keep each other, so every frequent phrase is
 counted in full; on a corpus that fills the tables, more rare phrases are listed.
 """
@@ -20,6 +21,7 @@ from __future__ import annotations
 import string
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -51,6 +53,7 @@ class Shard:
     words: list[bytes]
     ids: np.ndarray
 
+    @cached_property
     def hashes(self) -> np.ndarray:
         seed = xxhash.xxh32_intdigest(self.language)
         return np.fromiter((xxhash.xxh3_64_intdigest(w, seed) for w in self.words), np.uint64, len(self.words))
@@ -115,7 +118,7 @@ def sieve(texts: DataFrame, cells: int, min_count: int, shard_bytes: int,
 
 def frequent_pairs(shard: Shard, words: Sieve) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Positions where two words that may be frequent follow each other, hashes of these pairs, and the words that may be."""
-    hashes = shard.hashes()
+    hashes = shard.hashes
     kept = words.passes(hashes)
     kept[0] = False
     there = kept[shard.ids]
@@ -157,8 +160,12 @@ def extended(index: SuffixIndex, at: np.ndarray, other: np.ndarray, size: np.nda
     return owner[first], word[first], index.step[rows[first]], shifted[real], count[real]
 
 
-def phrases_of(ids: np.ndarray, longest: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """All phrases of 2 to ``longest`` words in a sequence that starts and ends with a break: word numbers and counts."""
+def phrases_of(ids: np.ndarray, longest: int,
+               promising: Callable[[np.ndarray], np.ndarray] | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """All phrases of 2 to ``longest`` words in a sequence that starts and ends with a break: word numbers and counts.
+
+    Phrases that are not ``promising`` are left out, with all that extend them.
+    """
     counts = np.bincount(ids)
     found = np.flatnonzero(counts)[1:]
     if not len(found):
@@ -173,6 +180,9 @@ def phrases_of(ids: np.ndarray, longest: int) -> Iterator[tuple[np.ndarray, np.n
         else:
             owner, word, back, front, size = extended(backwards, back, front, size)
             found = np.column_stack([found[owner], word])
+        if promising:
+            chosen = promising(found)
+            found, front, back, size = found[chosen], front[chosen], back[chosen], size[chosen]
         if not len(found):
             return
         yield found, size
@@ -199,7 +209,7 @@ def count_phrases(docs: DataFrame, text: str, language: str, min_count: int = 30
         .where(F.col("text").isNotNull())
 
     def word_counts(shard: Shard) -> tuple[np.ndarray, np.ndarray]:
-        return shard.hashes()[1:], np.bincount(shard.ids, minlength=len(shard.words))[1:]
+        return shard.hashes[1:], np.bincount(shard.ids, minlength=len(shard.words))[1:]
 
     words = sieve(texts, word_cells, min_count, shard_bytes, word_counts)
 
@@ -209,6 +219,16 @@ def count_phrases(docs: DataFrame, text: str, language: str, min_count: int = 30
 
     pairs = sieve(texts, pair_cells, min_count, shard_bytes, pair_counts)
 
+    def triple_counts(shard: Shard) -> tuple[np.ndarray, np.ndarray]:
+        at, hashes, _ = frequent_pairs(shard, words)
+        passed = pairs.passes(hashes)
+        at, hashes = at[passed], hashes[passed]
+        following = np.flatnonzero(np.diff(at) == 1)
+        triples = pair_hashes(hashes[following], shard.hashes[shard.ids[at[following] + 2]])
+        return triples, np.ones(len(triples), np.int64)
+
+    triples = sieve(texts, pair_cells, min_count, shard_bytes, triple_counts)
+
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in shards(batches, shard_bytes):
             def rows(phrases: pa.Array, length: int, counts: np.ndarray, language: str = shard.language) -> pa.RecordBatch:
@@ -216,6 +236,12 @@ def count_phrases(docs: DataFrame, text: str, language: str, min_count: int = 30
                     pa.array([language] * len(counts), pa.string()), phrases, pa.array(np.full(len(counts), length, np.int32)),
                     pa.array(counts.astype(np.int64))], ["language", "phrase", "n_words", "count"])
 
+            def promising(found: np.ndarray, word: np.ndarray = shard.hashes) -> np.ndarray:
+                chosen = np.ones(len(found), bool)
+                for a, b, c in zip(found.T, found.T[1:], found.T[2:], strict=False):
+                    chosen &= triples.passes(pair_hashes(pair_hashes(word[a], word[b]), word[c]))
+                return chosen
+
             at, hashes, kept = frequent_pairs(shard, words)
             counts, text_words = np.bincount(shard.ids, minlength=len(kept)), pa.array(shard.words, pa.binary())
             yield rows(pa.nulls(1, pa.string()), 0, counts[1:].sum(keepdims=True))
@@ -226,7 +252,7 @@ def count_phrases(docs: DataFrame, text: str, language: str, min_count: int = 30
             ends = np.flatnonzero(np.diff(at, append=-1) != 1)
             places = np.insert(at, ends + 1, at[ends] + 1)
             left = np.insert(shard.ids[places], np.cumsum(np.diff(ends, prepend=-1) + 1), 0)
-            for found, size in phrases_of(np.concatenate([[0], left]), longest):
+            for found, size in phrases_of(np.concatenate([[0], left]), longest, promising):
                 yield rows(joined(text_words, found), found.shape[1], size)
 
     total, _ = stage(texts.mapInArrow(listed, "language string, phrase string, n_words int, count bigint")
