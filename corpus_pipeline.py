@@ -20,11 +20,16 @@ from strata.llm.text import read_table, with_row_keys
 from strata.llm.toxicity import learn_toxicity, rejected, score_toxicity
 from strata.session import checkpoint_dir
 
+ROWS_PER_BATCH = 1000  # sent to a Python worker at a time; documents are long, and workers keep the memory they once took
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def without_toxic_documents(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Documents below the toxicity threshold of their language."""
+    """Documents below the toxicity threshold of their language.
+
+    As the first stage it also sets the session's batch size for all stages.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", ROWS_PER_BATCH)
     model = learn_toxicity(spark, source_dir)
     return score_toxicity(docs, "text", model).where(~rejected("score", "lang", model)).select(COLUMNS)
 
