@@ -6,10 +6,13 @@ clearly from those that follow its longest kept suffix.  A word is scored by
 the longest kept context before it; what that context has not seen often is
 left to the next shorter one, down to the smoothed word frequencies.
 
-All contexts and the words they predict hold a minimum share of the corpus, so
-the tree has a bounded size and every task can hold it.  Word frequencies have
-no such bound: rare words are looked up by a join, and because they are rare,
-no key of that join is large.
+Frequent contexts and the words they predict hold a minimum share of the
+corpus, so this top of the tree has a bounded size and every task can hold it.
+Everything below grows with the corpus.  A rare context, one word longer than
+the longest frequent one before a token, is learned from its second occurrence
+on: all tokens are dealt by their rare context, so that one task sees what
+follows it, tests it and scores the tokens after it.  Rare words are looked up
+by a join.  Because both are rare, no key is large.
 """
 
 from __future__ import annotations
@@ -22,6 +25,8 @@ from itertools import compress
 
 import numpy as np
 import pyarrow as pa
+import xxhash
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,6 +42,13 @@ CONTEXT_SHARE = 1e-4  # a context has this share of the learned tokens
 DEPTH = 2  # longest context in words
 DISTINCT_WORDS = 400_000  # words counted in memory before the counts are handed over
 RUN_BYTES = 4 << 20
+ROW_BYTES = 128  # counted for a text beside its length, so that a run holds at most 32,768 texts
+RARE_CONTEXT_COUNT = 2  # a rare context is learned if the learned texts hold it this often
+TOKENS_PER_BUCKET = 4_000_000  # tokens dealt to one group of rare contexts
+MIX = np.uint64(0x9E3779B97F4A7C15)
+RARE_WORD = 65_535  # the symbol that stands for all words not held by the tasks
+STEPS = 4096  # log10 probabilities are dealt in steps of one in so many
+PACKED = [np.uint32, np.uint16, np.uint16, np.uint16]  # context, symbol, log probability, text and its learning mark
 
 
 @dataclass
@@ -130,9 +142,9 @@ class SuffixTree:
             out.append(np.where(first, -1, np.roll(ending, 1)))
         return out
 
-    def score(self, words: np.ndarray, first: np.ndarray) -> np.ndarray:
-        """Log10 probability of every word after the longest known context."""
-        contexts, out, open_ = self.contexts(words, first), np.zeros(len(words)), np.ones(len(words), bool)
+    def score(self, words: np.ndarray, contexts: list[np.ndarray]) -> np.ndarray:
+        """Log10 probability of every word after the longest of its ``contexts``."""
+        out, open_ = np.zeros(len(words)), np.ones(len(words), bool)
         for depth in reversed(range(len(self.levels))):
             here = np.flatnonzero(open_ & (contexts[depth] >= 0))
             out[here] = self.log_prob(depth, contexts[depth][here], words[here])
@@ -210,41 +222,159 @@ def grow_tree(docs: DataFrame, vocabulary: DataFrame, depth: int = DEPTH) -> Suf
     return tree
 
 
+def _mixed(values: np.ndarray) -> np.ndarray:
+    values = values * MIX
+    return values ^ values >> np.uint64(32)
+
+
+def _rare_contexts(tree: SuffixTree, tokens: list[list[bytes]], words: np.ndarray, sizes: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Tokens with enough words before them, and a hash of the ``known + 1`` words before each."""
+    names = _mixed(words.astype(np.uint64) + np.uint64(1))
+    rare = words < 0
+    names[rare] = np.fromiter(map(xxhash.xxh3_64_intdigest, compress((w for t in tokens for w in t), rare)), np.uint64, int(rare.sum()))
+    place = np.arange(len(words)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    at = np.flatnonzero(place > known)
+    keys = _mixed(known[at].astype(np.uint64) + np.uint64(1))
+    for back in range(1, len(tree.levels) + 1):
+        longer = np.flatnonzero(known[at] + 1 >= back)
+        keys[longer] = _mixed(keys[longer] ^ names[at[longer] - back])
+    return at, keys
+
+
+def _pack(columns: list[np.ndarray]) -> bytes:
+    """Columns of equal length as compressed bytes, all first bytes before all second ones."""
+    return zstandard.compress(b"".join(c.view(np.uint8).reshape(len(c), -1).T.tobytes() for c in columns), 1)
+
+
+def _unpack(data: bytes, kinds: list[type]) -> list[np.ndarray]:
+    raw, widths = np.frombuffer(zstandard.decompress(data), np.uint8), [np.dtype(k).itemsize for k in kinds]
+    n, ends = len(raw) // sum(widths), np.cumsum(widths)
+    return [np.ascontiguousarray(raw[(e - w) * n:e * n].reshape(w, n).T).view(k).ravel() for k, w, e in zip(kinds, widths, ends, strict=True)]
+
+
+def rare_context_gains(context: np.ndarray, symbol: np.ndarray, shorter: np.ndarray, learned: np.ndarray) -> np.ndarray:
+    """What each token's log10 probability gains over ``shorter``, its value after the next shorter context.
+
+    The probabilities come from the tokens marked ``learned``.  What a context
+    has not seen gets a share that grows with the number of its different
+    followers.  Tokens after contexts that are too rare, or that fail the
+    divergence test, gain nothing.
+    """
+    if not len(context):
+        return np.zeros(0)
+    pair = context.astype(np.uint64) << np.uint64(16) | symbol.astype(np.uint64)
+    order = np.argsort(pair)
+    pair = pair[order]
+    starts = np.flatnonzero(np.append(True, pair[1:] != pair[:-1]))
+    count = np.add.reduceat(learned[order].astype(np.int64), starts)
+    before, of = shorter[order[starts]], pair[starts] >> np.uint64(16)
+    firsts = np.flatnonzero(np.append(True, of[1:] != of[:-1]))
+    group = np.repeat(np.arange(len(firsts)), np.diff(np.append(firsts, len(of))))
+    seen = count > 0
+    total, kinds = np.add.reduceat(count, firsts), np.add.reduceat(seen.astype(np.int64), firsts)
+    share = np.where(seen, count, 1) / np.maximum(total + kinds, 1)[group]
+    left = np.maximum(kinds, 1) / np.maximum(total + kinds, 1)
+    left_before = np.maximum(1 - np.add.reduceat(np.where(seen, 10 ** before, 0), firsts), 1e-6)
+    apart = np.add.reduceat(np.where(seen, share * (np.log(share) - before * np.log(10)), 0), firsts) + left * np.log(left / left_before)
+    kept = (total >= RARE_CONTEXT_COUNT) & (total * apart > 0.5 * kinds * np.log(total + 1.0))
+    gain = np.where(kept[group], np.where(seen, np.log10(share) - before, np.log10(left / left_before)[group]), 0)
+    out = np.empty(len(order))
+    out[order] = np.repeat(gain, np.diff(np.append(starts, len(pair))))
+    return out
+
+
+def _gains_of_bucket(table: pa.Table) -> pa.Table:
+    """Per run of texts what its texts gain from the rare contexts of one bucket; rows of texts pass unchanged."""
+    if table["_bucket"][0].as_py() < 0:
+        return table
+    parts = [_unpack(data, PACKED) for data in table["_data"].to_pylist()]
+    context, symbol, steps, text = (np.concatenate(c) for c in zip(*parts, strict=True))
+    gains = rare_context_gains(context, symbol, steps / -STEPS, text & 1 > 0)
+    out, end = [], 0
+    for part in parts:
+        start, end = end, end + len(part[0])
+        sums = np.bincount(text[start:end] >> 1, gains[start:end])
+        some = np.flatnonzero(sums)
+        out.append(_pack([some.astype(np.uint16), sums[some].astype(np.float32)]))
+    return table.set_column(table.schema.get_field_index("_data"), table.schema.field("_data"), pa.array(out, table.schema.field("_data").type))
+
+
+def _with_gains(table: pa.Table) -> pa.Table:
+    """The texts of one run with all their gains added to ``score``."""
+    is_text = np.array([b < 0 for b in table["_bucket"].to_pylist()])
+    gains = np.zeros(1 << 16)
+    for data in table["_data"].filter(pa.array(~is_text)).to_pylist():
+        text, gain = _unpack(data, [np.uint16, np.float32])
+        gains[text] += gain
+    texts = table.filter(pa.array(is_text))
+    score = texts["score"].to_numpy() + gains[texts["_place"].to_numpy()]
+    return texts.set_column(texts.schema.get_field_index("score"), "score", pa.array(score))
+
+
 def score_texts(docs: DataFrame, tree: SuffixTree, vocabulary: DataFrame) -> DataFrame:
     """``docs`` without ``text``, with ``n_tokens``, ``n_known``, ``base_score`` and ``score``."""
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(pickle.dumps(tree))  # bounded by the minimum shares
-    kept = [c for c in docs.columns if c != "text"]
     numbers = ["n_tokens", "n_known", "base_score", "score"]
+    kept = [c for c in docs.columns if c not in ("text", *numbers)]
+    seen = vocabulary.agg(F.sum("seen")).first()[0] or 0
+    buckets = seen // TOKENS_PER_BUCKET + 1
+    schema = ", ".join([*(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in kept), "_rare array<struct<word:string,n:long>>",
+                        "n_tokens long, n_known long, base_score double, score double, _place int, _run long, _bucket long, _data binary"])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, row = pickle.loads(shared.value), TaskContext.get().partitionId() << 36
+        own, run = pickle.loads(shared.value), TaskContext.get().partitionId() << 32
         learned = np.append(own.learned, 0)
         base = np.append(own.base(own.learned), 0.0)
+        rare_share = np.log10(max(1 - (10 ** base[:-1]).sum(), 1e-12))
         for batch in batches:
-            texts = byte_values(batch.column("text"))
-            for a, b in runs([len(t) for t in texts], RUN_BYTES):
+            texts, learn = byte_values(batch.column("text")), batch.column("learn").to_numpy(zero_copy_only=False).astype(np.int64)
+            for a, b in runs([len(t) + ROW_BYTES for t in texts], RUN_BYTES):
+                run += 1
                 tokens = [_tokens(t) for t in texts[a:b]]
                 words, first, sizes = _numbered(own, tokens)
                 starts = np.cumsum(sizes) - sizes
-                sums = [np.add.reduceat(v, starts) for v in ((learned[words] > 0).astype(np.int64), base[words], own.score(words, first))]
+                contexts = own.contexts(words, first)[:len(own.levels)]
+                at, keys = _rare_contexts(own, tokens, words, sizes, sum((c >= 0).astype(np.int64) for c in contexts) - 1)
+                log_p = own.score(words, contexts)
+                steps = np.clip(np.rint((log_p[at] + np.where(words[at] < 0, rare_share, 0)) * -STEPS), 0, 65_535)
+                sums = [np.add.reduceat(v, starts) for v in ((learned[words] > 0).astype(np.int64), base[words], log_p)]
                 rare = [Counter(compress(t, words[s:s + len(t)] < 0)) for t, s in zip(tokens, starts, strict=True)]
                 flat = pa.StructArray.from_arrays([pa.array([w for c in rare for w in c], pa.binary()).cast(pa.string()),
                                                    pa.array([n for c in rare for n in c.values()], pa.int64())], ["word", "n"])
                 ends = pa.array(np.cumsum([0, *map(len, rare)]), pa.int32())
+                n = b - a
                 yield pa.RecordBatch.from_arrays(
-                    [*[batch.column(c).slice(a, b - a) for c in kept], pa.array(row + np.arange(b - a)), pa.ListArray.from_arrays(ends, flat),
-                     pa.array(sizes), *map(pa.array, sums)], [*kept, "_row", "_rare", *numbers])
-                row += b - a
-
-    schema = ", ".join([*(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in kept), "_row long, _rare array<struct<word:string,n:long>>",
-                        "n_tokens long, n_known long, base_score double, score double"])
-    scored, _ = stage(docs.mapInArrow(score, schema))
+                    [*[batch.column(c).slice(a, n) for c in kept], pa.ListArray.from_arrays(ends, flat), pa.array(sizes), *map(pa.array, sums),
+                     pa.array(np.arange(n, dtype=np.int32)), pa.array(np.full(n, run)), pa.array(np.full(n, -run)), pa.nulls(n, pa.binary())], names)
+                text = np.repeat(np.arange(n) * 2 + learn[a:b], sizes)[at]
+                bucket = (keys >> np.uint64(32)) % np.uint64(buckets)
+                order = np.argsort(bucket, kind="stable")
+                cuts = np.flatnonzero(np.diff(bucket[order])) + 1
+                columns = [np.split(c[order].astype(k), cuts) for c, k in
+                           zip((keys & np.uint64(0xFFFFFFFF), np.where(words[at] < 0, RARE_WORD, words[at] % RARE_WORD), steps, text), PACKED, strict=True)]
+                data = [_pack(list(c)) for c in zip(*columns, strict=True)] if len(at) else []
+                places = bucket[order][np.append(0, cuts)].astype(np.int64) if len(at) else np.zeros(0, np.int64)
+                values = {"_run": pa.array(np.full(len(data), run)), "_bucket": pa.array(places), "_data": pa.array(data, pa.binary())}
+                yield pa.RecordBatch.from_arrays([values.get(f.name, pa.nulls(len(data), f.type)) for f in fields(batch)], names)
+
+    names = [*kept, "_rare", *numbers, "_place", "_run", "_bucket", "_data"]
+
+    def fields(batch: pa.RecordBatch) -> list[pa.Field]:
+        word = pa.struct([("word", pa.string()), ("n", pa.int64())])
+        own = [pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()]
+        return [*[pa.field(c, batch.schema.field(c).type) for c in kept], pa.field("_rare", pa.list_(word)),
+                *[pa.field(c, t) for c, t in zip(names[len(kept) + 1:], own, strict=True)]]
+
+    scored = docs.mapInArrow(score, schema).groupBy("_bucket").applyInArrow(_gains_of_bucket, schema) \
+        .groupBy("_run").applyInArrow(_with_gains, schema)
+    scored, _ = stage(scored.drop("_bucket", "_data"))
     log_p = F.log10((F.col("learned") + 0.5) / F.lit(tree.tokens + 0.5 * (tree.distinct + 1)))
-    rare = scored.select("_row", F.inline("_rare")).join(vocabulary.select("word", "learned"), "word").groupBy("_row") \
+    row = ["_run", "_place"]
+    rare = scored.select(*row, F.inline("_rare")).join(vocabulary.select("word", "learned"), "word").groupBy(row) \
         .agg(F.sum(F.col("n") * log_p).alias("_log_p"), F.sum(F.when(F.col("learned") > 0, F.col("n")).otherwise(0)).alias("_known"))
     more, known = F.coalesce("_log_p", F.lit(0.0)), F.coalesce("_known", F.lit(0))
-    return scored.drop("_rare").join(rare, "_row", "left").select(
+    return scored.drop("_rare").join(rare, row, "left").select(
         *kept, "n_tokens", (F.col("n_known") + known).alias("n_known"), (F.col("base_score") + more).alias("base_score"),
         (F.col("score") + more).alias("score"))
 
@@ -258,7 +388,7 @@ def score_documents(docs: DataFrame, depth: int = DEPTH) -> DataFrame:
     word frequencies alone and ``score`` that of the tree.  Without a learned
     text all words are unknown.  A text whose ``learn`` is NULL is not learned.
     """
-    docs = docs.withColumn("learn", F.coalesce("learn", F.lit(False)))
+    docs = docs.drop("train_tokens").withColumn("learn", F.coalesce("learn", F.lit(False)))
     vocabulary, _ = stage(word_counts(docs))
     tree = grow_tree(docs, vocabulary, depth)
     return score_texts(docs, tree, vocabulary).withColumn("train_tokens", F.lit(tree.tokens).cast("long"))

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -15,7 +17,7 @@ from strata.llm.decontamination import contamination
 from strata.llm.near_dedup import near_duplicates
 from strata.llm.repetition import judge_repetition, measure
 from strata.llm.sentencepiece_bpe import PieceEncoder, encode_texts, load_model, token_digests
-from strata.llm.suffix_tree import grow_tree, score_documents, word_counts
+from strata.llm.suffix_tree import grow_tree, rare_context_gains, score_documents, word_counts
 from strata.llm.training_order import pack_sequences, permuted, read_training_order, write_training_order
 
 VOCABULARY = [f"w{i}" for i in range(400)]
@@ -215,6 +217,36 @@ def test_suffix_tree_learns_what_follows(spark):
         assert total == pytest.approx(1)
 
 
+def test_rare_contexts_are_learned_in_corpora_of_any_size(spark):
+    rng = random.Random(4)
+    vocabulary = [f"w{i}" for i in range(400)]
+
+    def prose(n: int) -> str:
+        return " ".join(rng.choices(vocabulary, k=n))
+
+    passage, other = prose(60), prose(60)
+    for size in (100, 1000):
+        rows = [(i, True, prose(200)) for i in range(size)] + [(-1, True, passage), (-2, True, passage), (-3, False, passage), (-4, False, other)]
+        docs = spark.createDataFrame(rows, "doc_id long, learn boolean, text string").withColumn("n_tokens", F.lit("clash"))
+        got = {r.doc_id: r for r in score_documents(docs).collect()}
+        assert len(got) == len(rows) and got[-3].n_tokens == 61
+        assert got[-3].score > 0.5 * got[-3].base_score and abs(got[-4].score / got[-4].base_score - 1) < 0.15
+        words = [w for _, learned, t in rows if learned for w in [*t.split(), None]]
+        counts = Counter(words)
+        for i, text in ((-3, passage), (-4, other)):
+            want = sum(math.log10((counts[w] + 0.5) / (len(words) + 0.5 * (len(counts) + 1))) for w in [*text.split(), None])
+            assert got[i].base_score == pytest.approx(want)
+
+
+def test_gains_from_a_rare_context_keep_probabilities_whole():
+    context, symbol = np.array([7] * 12 + [8]), np.array([1] * 8 + [2, 2, 3, 4, 1])
+    learned = np.array([True] * 10 + [False, False, True])
+    shorter = np.log10(np.array([0.1] * 8 + [0.2, 0.2, 0.3, 0.4, 0.1]))
+    p = 10 ** (shorter + rare_context_gains(context, symbol, shorter, learned))
+    assert p[0] == pytest.approx(8 / 12) and p[8] == pytest.approx(2 / 12) and p[0] + p[8] + p[10] + p[11] == pytest.approx(1)
+    assert p[12] == pytest.approx(0.1)  # seen once only
+
+
 def test_texts_without_a_learning_mark_are_scored(spark):
     rows = [(1, True, "a b a b"), (2, None, "a x"), (None, False, None)]
     got = {r.doc_id: r for r in score_documents(spark.createDataFrame(rows, "doc_id long, learn boolean, text string")).collect()}
