@@ -243,7 +243,7 @@ def _rare_contexts(tree: SuffixTree, tokens: list[list[bytes]], words: np.ndarra
 
 def _pack(columns: list[np.ndarray]) -> bytes:
     """Columns of equal length as compressed bytes, all first bytes before all second ones."""
-    return zstandard.compress(b"".join(c.view(np.uint8).reshape(len(c), -1).T.tobytes() for c in columns), 1)
+    return zstandard.compress(b"".join(c.view(np.uint8).reshape(len(c), c.itemsize).T.tobytes() for c in columns), 1)
 
 
 def _unpack(data: bytes, kinds: list[type]) -> list[np.ndarray]:
