@@ -44,10 +44,10 @@ DISTINCT_WORDS = 400_000  # words counted in memory before the counts are handed
 RUN_BYTES = 4 << 20
 ROW_BYTES = 128  # counted for a text beside its length, so that a run holds at most 32,768 texts
 RARE_CONTEXT_COUNT = 2  # a rare context is learned if the learned texts hold it this often
-TOKENS_PER_BUCKET = 4_000_000  # tokens dealt to one group of rare contexts
+TOKENS_PER_BUCKET = 1_000_000  # tokens dealt to one group of rare contexts
 MIX = np.uint64(0x9E3779B97F4A7C15)
 RARE_WORD = 65_535  # the symbol that stands for all words not held by the tasks
-STEPS = 4096  # log10 probabilities are dealt in steps of one in so many
+STEPS = 256  # log10 probabilities are dealt in steps of one in so many
 PACKED = [np.uint32, np.uint16, np.uint16, np.uint16]  # context, symbol, log probability, text and its learning mark
 
 
