@@ -295,7 +295,7 @@ def _gains_of_bucket(table: pa.Table) -> pa.Table:
         start, end = end, end + len(part[0])
         sums = np.bincount(text[start:end] >> 1, gains[start:end])
         some = np.flatnonzero(sums)
-        out.append(_pack([some.astype(np.uint16), sums[some].astype(np.float32)]))
+        out.append(_pack([some.astype(np.uint16), np.rint(sums[some] * STEPS).astype(np.int32)]))
     return table.set_column(table.schema.get_field_index("_data"), table.schema.field("_data"), pa.array(out, table.schema.field("_data").type))
 
 
@@ -304,8 +304,8 @@ def _with_gains(table: pa.Table) -> pa.Table:
     is_text = np.array([b < 0 for b in table["_bucket"].to_pylist()])
     gains = np.zeros(1 << 16)
     for data in table["_data"].filter(pa.array(~is_text)).to_pylist():
-        text, gain = _unpack(data, [np.uint16, np.float32])
-        gains[text] += gain
+        text, gain = _unpack(data, [np.uint16, np.int32])
+        gains[text] += gain / STEPS
     texts = table.filter(pa.array(is_text))
     score = texts["score"].to_numpy() + gains[texts["_place"].to_numpy()]
     return texts.set_column(texts.schema.get_field_index("score"), "score", pa.array(score))
@@ -319,7 +319,7 @@ def score_texts(docs: DataFrame, tree: SuffixTree, vocabulary: DataFrame) -> Dat
     kept = [c for c in docs.columns if c not in ("text", *numbers)]
     seen = vocabulary.agg(F.sum("seen")).first()[0] or 0
     buckets = seen // TOKENS_PER_BUCKET + 1
-    schema = ", ".join([*(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in kept), "_rare array<struct<word:string,n:long>>",
+    schema = ", ".join([*(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in kept), "_rare string",
                         "n_tokens long, n_known long, base_score double, score double, _place int, _run long, _bucket long, _data binary"])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -339,13 +339,10 @@ def score_texts(docs: DataFrame, tree: SuffixTree, vocabulary: DataFrame) -> Dat
                 log_p = own.score(words, contexts)
                 steps = np.clip(np.rint((log_p[at] + np.where(words[at] < 0, rare_share, 0)) * -STEPS), 0, 65_535)
                 sums = [np.add.reduceat(v, starts) for v in ((learned[words] > 0).astype(np.int64), base[words], log_p)]
-                rare = [Counter(compress(t, words[s:s + len(t)] < 0)) for t, s in zip(tokens, starts, strict=True)]
-                flat = pa.StructArray.from_arrays([pa.array([w for c in rare for w in c], pa.binary()).cast(pa.string()),
-                                                   pa.array([n for c in rare for n in c.values()], pa.int64())], ["word", "n"])
-                ends = pa.array(np.cumsum([0, *map(len, rare)]), pa.int32())
+                rare = [b" ".join(compress(t, words[s:s + len(t)] < 0)) for t, s in zip(tokens, starts, strict=True)]
                 n = b - a
                 yield pa.RecordBatch.from_arrays(
-                    [*[batch.column(c).slice(a, n) for c in kept], pa.ListArray.from_arrays(ends, flat), pa.array(sizes), *map(pa.array, sums),
+                    [*[batch.column(c).slice(a, n) for c in kept], pa.array(rare, pa.binary()).cast(pa.string()), pa.array(sizes), *map(pa.array, sums),
                      pa.array(np.arange(n, dtype=np.int32)), pa.array(np.full(n, run)), pa.array(np.full(n, -run)), pa.nulls(n, pa.binary())], names)
                 text = np.repeat(np.arange(n) * 2 + learn[a:b], sizes)[at]
                 bucket = (keys >> np.uint64(32)) % np.uint64(buckets)
@@ -361,18 +358,17 @@ def score_texts(docs: DataFrame, tree: SuffixTree, vocabulary: DataFrame) -> Dat
     names = [*kept, "_rare", *numbers, "_place", "_run", "_bucket", "_data"]
 
     def fields(batch: pa.RecordBatch) -> list[pa.Field]:
-        word = pa.struct([("word", pa.string()), ("n", pa.int64())])
-        own = [pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()]
-        return [*[pa.field(c, batch.schema.field(c).type) for c in kept], pa.field("_rare", pa.list_(word)),
-                *[pa.field(c, t) for c, t in zip(names[len(kept) + 1:], own, strict=True)]]
+        own = [pa.string(), pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()]
+        return [*[pa.field(c, batch.schema.field(c).type) for c in kept], *[pa.field(c, t) for c, t in zip(names[len(kept):], own, strict=True)]]
 
     scored = docs.mapInArrow(score, schema).groupBy("_bucket").applyInArrow(_gains_of_bucket, schema) \
         .groupBy("_run").applyInArrow(_with_gains, schema)
     scored, _ = stage(scored.drop("_bucket", "_data"))
     log_p = F.log10((F.col("learned") + 0.5) / F.lit(tree.tokens + 0.5 * (tree.distinct + 1)))
     row = ["_run", "_place"]
-    rare = scored.select(*row, F.inline("_rare")).join(vocabulary.select("word", "learned"), "word").groupBy(row) \
-        .agg(F.sum(F.col("n") * log_p).alias("_log_p"), F.sum(F.when(F.col("learned") > 0, F.col("n")).otherwise(0)).alias("_known"))
+    rare = scored.where("_rare != ''").select(*row, F.explode(F.split("_rare", " ")).alias("word")) \
+        .join(vocabulary.where("learned > 0").select("word", "learned"), "word", "left").withColumn("learned", F.coalesce("learned", F.lit(0))) \
+        .groupBy(row).agg(F.sum(log_p).alias("_log_p"), F.count_if(F.col("learned") > 0).alias("_known"))
     more, known = F.coalesce("_log_p", F.lit(0.0)), F.coalesce("_known", F.lit(0))
     return scored.drop("_rare").join(rare, row, "left").select(
         *kept, "n_tokens", (F.col("n_known") + known).alias("n_known"), (F.col("base_score") + more).alias("base_score"),
