@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import COLUMNS, one_of_each_group
-from strata.llm import compression_quality, line_dedup, toxicity, url_filter
+from strata.llm import compression_quality, line_dedup, near_dedup, toxicity, url_filter
 from strata.llm.decontamination import contamination
 from strata.llm.near_dedup import near_duplicates
 from strata.llm.repetition import judge_repetition, measure
@@ -104,6 +104,19 @@ def test_near_duplicate_groups(spark, texts, size):
     assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in got} == {i: (len(s), group[i], group[i] == i) for i, s in sets.items()}
 
 
+def test_many_texts_near_one_text_and_far_from_each_other(spark, monkeypatch):
+    """Made-up copies that each change other words: most are linked only through the text they come from."""
+    monkeypatch.setattr(near_dedup, "PARTNERS", 7)
+    rng = random.Random(11)
+    base = [f"w{i}" for i in range(200)]
+    texts = [(0, " ".join(base))]
+    for i in range(1, 60):
+        changed = set(rng.sample(range(0, 200, 2), 8 if i % 3 else 18))
+        texts.append((i, " ".join(f"x{i}" if k in changed else w for k, w in enumerate(base))))
+    got = {r.doc_id: r.component_id for r in near_duplicates(frame(spark, texts), "doc_id", "text", 2).collect()}
+    assert got == {i: i if i and i % 3 == 0 else 0 for i, _ in texts}
+
+
 def test_one_row_of_each_group_stays_whatever_its_id(spark):
     rng = random.Random(3)
     one, two, three, four = (" ".join(words(rng, 40)) for _ in range(4))
