@@ -1,46 +1,100 @@
 """Past bronze loads, run again from the archived text of their extract files.
 
 The archive is one table of lines (``load_id``, ``table_name``, ``line_no``,
-``line``).  It is dealt once into a folder per file, so that every load reads its
-own files only.
+``line``).  The files of a table are read and judged together, so that the number
+of Spark jobs does not grow with the number of loads.
 """
 
 from __future__ import annotations
 
-import uuid
+import time
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.plans.audit import LoadError, load_run, read_rejects, read_runs
-from strata.plans.loads import ensure_tables, load_bronze_lines
+from strata.plans.audit import LoadError, TableLoad, load_run, read_rejects, read_runs, stored_together
+from strata.plans.loads import MAX_ERRORS, check_rejects, ensure_tables, judge_lines, keep_rejected
 from strata.schemas import ARCHIVE_LINES, TABLE_ORDER
-from strata.session import checkpoint_dir
 from strata.sources.feed import data_lines
-from strata.sources.tables import Warehouse, fresh_warehouse
+from strata.session import shuffle_partitions
+from strata.sources.tables import Warehouse, fresh_warehouse, point_table
+
+LINES_TOGETHER = 500_000  # of one file in a task
+
+
+@dataclass
+class JudgedFiles:
+    """The judged files of one table: their folder, the lines of each load that are valid and rejected, and the time it took."""
+
+    location: str
+    valid: dict[int, int] = field(default_factory=dict)
+    rejected: dict[int, int] = field(default_factory=dict)
+    seconds: float = 0
+
+    def folder(self, load_id: int) -> str:
+        return f"{self.location}/load_id={load_id}"
+
+
+def _judge_files(wh: Warehouse, archive: DataFrame, table: str, stopped: set[int]) -> JudgedFiles:
+    """Judge and write the files of a table for all loads but the ``stopped`` ones, each load to a folder of its own."""
+    clock = time.monotonic()
+    lines = archive.where((F.col("table_name") == table) & ~F.col("load_id").isin(stopped))
+    dealt = data_lines(lines).repartition(shuffle_partitions(wh.spark), "load_id", F.floor(F.col("line_no") / LINES_TOGETHER))
+    location, stored, _ = judge_lines(wh, table, dealt, ["load_id"])
+    files = JudgedFiles(location)
+    for r in stored.groupBy("load_id", "rejected").count().collect():  # two rows a load
+        (files.rejected if r["rejected"] else files.valid)[r["load_id"]] = r["count"]
+    if files.rejected:
+        keep_rejected(wh, F.col("load_id"), table, stored)
+    files.seconds = time.monotonic() - clock
+    return files
 
 
 def replay_loads(wh: Warehouse, archive: DataFrame) -> None:
-    """Run all archived bronze loads in the order of their ids; a failed one does not keep the next from running."""
-    spark = wh.spark
-    folder = f"{checkpoint_dir(spark).rstrip('/')}/strata-archive-{uuid.uuid4().hex}"
-    archive.hint("rebalance", "load_id", "table_name").write.partitionBy("load_id", "table_name").parquet(folder)
-    stored = spark.read.schema(ARCHIVE_LINES).parquet(folder)
-    files = {(r.load_id, r.table_name) for r in stored.select("load_id", "table_name").distinct().collect()}  # six a load
+    """Run all archived bronze loads in the order of their ids; a failed one does not keep the next from running.
+
+    The files are judged table by table, for all loads that no earlier table has
+    stopped.  Every good file then replaces its bronze table, in the order of the
+    loads.  As the files are judged together, that time counts in the duration of
+    each load.
+    """
     ensure_tables(wh)
-    for load_id in sorted({load_id for load_id, _ in files}):
-
-        def lines_of(table: str, load_id: int = load_id) -> DataFrame:
-            if (load_id, table) not in files:
-                raise FileNotFoundError(f"load {load_id} has no file for {table}")
-            return data_lines(stored.where((F.col("load_id") == load_id) & (F.col("table_name") == table)))
-
-        try:
-            with load_run(wh, "bronze", str(load_id)) as run:
-                for table in TABLE_ORDER:
-                    load_bronze_lines(run, table, lambda table=table: lines_of(table), f"{table} of load {load_id}")
-        except LoadError:
-            continue  # the run's record says why
+    clock = time.monotonic()
+    there = {(r.load_id, r.table_name) for r in archive.select("load_id", "table_name").distinct().collect()}  # six a load
+    loads = sorted({load_id for load_id, _ in there})
+    stopped: set[int] = set()
+    judged = {}
+    with ThreadPoolExecutor(len(TABLE_ORDER)) as pool:  # tables are replaced while the next ones are judged
+        replaced = []
+        for table in TABLE_ORDER:
+            stopped |= {load_id for load_id in loads if (load_id, table) not in there}
+            judged[table] = files = _judge_files(wh, archive, table, stopped)
+            stopped |= {load_id for load_id, n in files.rejected.items() if n > MAX_ERRORS}
+            good = [f"{files.folder(load_id)}/rejected=false" for load_id in loads if load_id not in stopped]
+            if good:
+                replaced.append(pool.submit(point_table, wh, "bronze", table, *good))
+        for each in replaced:
+            each.result()
+    spent = time.monotonic() - clock
+
+    def judge(record: TableLoad, load_id: int) -> None:
+        table, files = record.table_name, judged[record.table_name]
+        if (load_id, table) not in there:
+            raise FileNotFoundError(f"load {load_id} has no file for {table}")
+        record.rows_rejected = files.rejected.get(load_id, 0)
+        record.rows_read = files.valid.get(load_id, 0) + record.rows_rejected
+        check_rejects(wh, record, files.folder(load_id), f"{table} of load {load_id}")
+
+    with stored_together(wh) as store:
+        for load_id in loads:
+            try:
+                with load_run(wh, "bronze", str(load_id), store, spent) as run:
+                    for table in TABLE_ORDER:
+                        run.load(table, lambda record, load_id=load_id: judge(record, load_id), judged[table].seconds)
+            except LoadError:
+                continue  # the run's record says why
 
 
 def _replayed(spark: SparkSession, source_dir: str) -> Warehouse:

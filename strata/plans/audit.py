@@ -15,7 +15,7 @@ from contextlib import contextmanager
 from dataclasses import astuple, dataclass, field
 
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.sources.tables import Warehouse
@@ -29,6 +29,9 @@ SCHEMAS = {
 }
 
 
+Store = Callable[[str, tuple], None]
+
+
 class LoadError(RuntimeError):
     """A table load failed; the message names the table and the cause."""
 
@@ -57,13 +60,17 @@ class Run:
     wh: Warehouse
     batch: str
     run_id: str
+    store: Store
     loads: list[TableLoad] = field(default_factory=list)
 
-    def load(self, table: str, work: Callable[[TableLoad], None]) -> TableLoad:
-        """Run one table load, record its audit row, and re-raise a failure after recording it."""
-        record = TableLoad(self.batch, table, started_at=dt.datetime.now().replace(microsecond=0), run_id=self.run_id)
+    def load(self, table: str, work: Callable[[TableLoad], None], spent: float = 0) -> TableLoad:
+        """Run one table load, record its audit row, and re-raise a failure after recording it.
+
+        ``spent`` is the time in seconds that the load has already taken.
+        """
+        started, clock = _begun(spent)
+        record = TableLoad(self.batch, table, started_at=started, run_id=self.run_id)
         self.loads.append(record)
-        clock = time.monotonic()
         try:
             work(record)
         except Exception as exc:
@@ -72,7 +79,7 @@ class Run:
             raise LoadError(f"{self.batch} load of {table} failed: {record.error_message}") from exc
         finally:
             record.seconds = time.monotonic() - clock
-            _append(self.wh, "load_audit", astuple(record))
+            self.store("load_audit", astuple(record))
         return record
 
 
@@ -80,8 +87,24 @@ def _path(wh: Warehouse, name: str) -> str:
     return f"{wh.root.rstrip('/')}/audit/{name}"
 
 
-def _append(wh: Warehouse, name: str, row: tuple) -> None:
-    wh.spark.createDataFrame([row], SCHEMAS[name]).coalesce(1).write.mode("append").parquet(_path(wh, name))
+def _begun(spent: float) -> tuple[dt.datetime, float]:
+    """When work began that has taken ``spent`` seconds so far: by the calendar and by the monotonic clock."""
+    return (dt.datetime.now() - dt.timedelta(seconds=spent)).replace(microsecond=0), time.monotonic() - spent
+
+
+def _append(wh: Warehouse, name: str, rows: list[tuple]) -> None:
+    wh.spark.createDataFrame(rows, SCHEMAS[name]).coalesce(1).write.mode("append").parquet(_path(wh, name))
+
+
+@contextmanager
+def stored_together(wh: Warehouse) -> Iterator[Store]:
+    """Takes the audit rows of many runs and stores them in one write per table at the end, also after a failure."""
+    rows: dict[str, list[tuple]] = {}
+    try:
+        yield lambda name, row: rows.setdefault(name, []).append(row)
+    finally:
+        for name, kept in rows.items():
+            _append(wh, name, kept)
 
 
 def _read(wh: Warehouse, name: str) -> DataFrame:
@@ -103,9 +126,9 @@ def read_rejects(wh: Warehouse) -> DataFrame:
     return _read(wh, "rejected_lines")
 
 
-def keep_rejects(wh: Warehouse, run_id: str, table: str, rejected: DataFrame) -> None:
+def keep_rejects(wh: Warehouse, run_id: Column, table: str, rejected: DataFrame) -> None:
     """Append rejected lines (``line_no``, ``reason``, ``column_name``, ``line``) to the history of all loads."""
-    rejected.select(F.lit(run_id).alias("run_id"), F.lit(table).alias("table_name"), F.col("line_no").cast("int"),
+    rejected.select(run_id.cast("string").alias("run_id"), F.lit(table).alias("table_name"), F.col("line_no").cast("int"),
                     "reason", "column_name", "line").write.mode("append").parquet(_path(wh, "rejected_lines"))
 
 
@@ -116,10 +139,15 @@ def _error_details(exc: BaseException) -> tuple[str, str | None]:
 
 
 @contextmanager
-def load_run(wh: Warehouse, batch: str, run_id: str | None = None) -> Iterator[Run]:
-    """A run of table loads: gives their ``run_id`` and records the run's outcome and duration when it ends."""
-    run = Run(wh, batch, run_id or uuid.uuid4().hex)
-    started, clock = dt.datetime.now().replace(microsecond=0), time.monotonic()
+def load_run(wh: Warehouse, batch: str, run_id: str | None = None, store: Store | None = None,
+             spent: float = 0) -> Iterator[Run]:
+    """A run of table loads: gives their ``run_id`` and records the run's outcome and duration when it ends.
+
+    Audit rows are stored at once, or by ``store`` (see ``stored_together``).
+    ``spent`` is the time in seconds that the run has already taken.
+    """
+    run = Run(wh, batch, run_id or uuid.uuid4().hex, store or (lambda name, row: _append(wh, name, [row])))
+    started, clock = _begun(spent)
     error = None
     try:
         yield run
@@ -129,6 +157,6 @@ def load_run(wh: Warehouse, batch: str, run_id: str | None = None) -> Iterator[R
     finally:
         loaded = [x for x in run.loads if x.status == "ok"]
         failed = next((x.table_name for x in run.loads if x.status == "failed"), None)
-        _append(wh, "load_runs", (
+        run.store("load_runs", (
             run.run_id, batch, "failed" if error else "ok", failed, error, len(loaded), sum(x.rows_written or 0 for x in loaded),
             sum(x.rows_rejected or 0 for x in run.loads), started, time.monotonic() - clock))

@@ -8,11 +8,10 @@ counted during the write, so the data is not read a second time to count it.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from strata import AS_OF_DEFAULT
 from strata.operators.joins import without_dimension
@@ -57,39 +56,54 @@ def ensure_tables(wh: Warehouse) -> None:
         ensure_table(wh, "silver", table, SILVER[table])
 
 
+def judge_lines(wh: Warehouse, table: str, lines: DataFrame, by: Sequence[str] = ()) -> tuple[str, DataFrame, int]:
+    """Judge the data lines of source files and write them to a new version folder of their bronze table.
+
+    One pass writes both kinds: valid rows to ``rejected=false``, lines that do
+    not convert or have the wrong field count to ``rejected=true``, below a
+    folder for each value of ``by``.  Returns the folder, its rows and their number.
+    """
+    schema = BRONZE[table]
+    numbered = lines if "line_no" in lines.columns else lines.withColumn("line_no", F.lit(None).cast("int"))
+    judged = parse_delimited(numbered.select(*by, "line_no", "line"), "line", schema)
+    bad = F.col("reject_reason").isNotNull()
+    both = judged.select(*by, *schema.names, F.when(bad, F.col("line_no")).alias("line_no"),
+                         F.when(bad, F.col("line")).alias("line"), bad.alias("rejected"))
+    location, rows = write_version(wh, both, "bronze", table, [*by, "rejected"])
+    return location, wh.spark.read.schema(both.schema).parquet(location), rows
+
+
+def keep_rejected(wh: Warehouse, run_id: Column, table: str, stored: DataFrame) -> None:
+    """Add the rejected ones of judged lines to the history of rejects, each with its reason."""
+    keep_rejects(wh, run_id, table, stored.where("rejected").withColumn("fault", first_fault(BRONZE[table]))
+                 .select("*", "fault.*"))
+
+
+def check_rejects(wh: Warehouse, record: TableLoad, location: str, source: str, max_errors: int = MAX_ERRORS) -> None:
+    """Count a judged file's valid lines as written, or drop them and fail if more than ``max_errors`` were rejected."""
+    if record.rows_rejected > max_errors:
+        delete_path(wh.spark, location)
+        raise TooManyRejects(f"{record.rows_rejected} rejected rows in {source}, more than {max_errors}")
+    record.rows_written = record.rows_read - record.rows_rejected
+
+
 def load_bronze_lines(run: Run, table: str, read: Callable[[], DataFrame], source: str,
                       max_errors: int = MAX_ERRORS) -> TableLoad:
     """Load the data lines of one source file into its bronze table.
 
     ``read`` gives the lines; it is called within the load, so that a missing
-    file is recorded as its failure.  Lines that do not convert or have the wrong
-    field count are rejected.  One pass writes both: valid rows to the table's
-    new version, rejected lines beside them, from where they go to the history
-    of rejects with their reason (and ``line_no``, if the lines have it).  More
-    than ``max_errors`` rejects fail the load, which keeps the table's previous
+    file is recorded as its failure.  Rejected lines go to the history of rejects
+    with their reason (and ``line_no``, if the lines have it).  More than
+    ``max_errors`` rejects fail the load, which keeps the table's previous
     contents; the rejects are kept all the same.
     """
-    wh, schema = run.wh, BRONZE[table]
-
     def work(record: TableLoad) -> None:
-        lines = read()
-        numbered = lines if "line_no" in lines.columns else lines.withColumn("line_no", F.lit(None).cast("int"))
-        judged = parse_delimited(numbered.select("line_no", "line"), "line", schema)
-        bad = F.col("reject_reason").isNotNull()
-        both = judged.select(*schema.names, F.when(bad, F.col("line_no")).alias("line_no"),
-                             F.when(bad, F.col("line")).alias("line"), bad.alias("rejected"))
-        location, record.rows_read = write_version(wh, both, "bronze", table, ["rejected"])
-        stored = StructType([*schema.fields, *both.schema.fields[len(schema.fields):]])
-        rejects = wh.spark.read.schema(stored).parquet(location).where("rejected")
-        record.rows_rejected = rejects.count()
+        location, stored, record.rows_read = judge_lines(run.wh, table, read())
+        record.rows_rejected = stored.where("rejected").count()
         if record.rows_rejected:
-            keep_rejects(wh, run.run_id, table, rejects.select("line_no", "line", first_fault(schema).alias("fault"))
-                         .select("line_no", "fault.*", "line"))
-        if record.rows_rejected > max_errors:
-            delete_path(wh.spark, location)
-            raise TooManyRejects(f"{record.rows_rejected} rejected rows in {source}, more than {max_errors}")
-        point_table(wh, "bronze", table, f"{location}/rejected=false")
-        record.rows_written = record.rows_read - record.rows_rejected
+            keep_rejected(run.wh, F.lit(run.run_id), table, stored)
+        check_rejects(run.wh, record, location, source, max_errors)
+        point_table(run.wh, "bronze", table, f"{location}/rejected=false")
 
     return run.load(table, work)
 

@@ -80,3 +80,21 @@ def test_replayed_loads_equal_a_plain_reading(spark, request, folder):
     assert {(int(r.run_id), *r[1:]) for r in kept} == rejects and len(kept) == len(rejects)
     assert {t: scan_table(wh, "bronze", t).count() for t in TABLE_ORDER} == rows
     assert read_audit(wh).join(read_runs(wh), "run_id").count() == read_audit(wh).count()
+
+
+def test_jobs_do_not_grow_with_the_number_of_loads(spark):
+    # Made-up archive: files with a header and one category line; the other five tables hold a header only.
+    def jobs(n: int) -> int:
+        lines = [(load, t, 1, "header") for load in range(1, n + 1) for t in TABLE_ORDER]
+        lines += [(load, "erp_px_cat_g1v2", 2, f"AC_{load},Accessories,Helmets,Yes") for load in range(1, n + 1)]
+        archive = spark.createDataFrame(lines, ARCHIVE_LINES).coalesce(1)
+        wh = fresh_warehouse(spark)
+        spark.sparkContext.setJobGroup(wh.prefix, "replay")
+        replay_loads(wh, archive)
+        count = len(spark.sparkContext.statusTracker().getJobIdsForGroup(wh.prefix))
+        spark.sparkContext.setJobGroup("tests", "tests")
+        assert [(r.status, r.tables_loaded, r.rows_loaded) for r in read_runs(wh).collect()] == [("ok", 6, 1)] * n
+        assert [r.id for r in scan_table(wh, "bronze", "erp_px_cat_g1v2").collect()] == [f"AC_{n}"]
+        return count
+
+    assert 0 < jobs(12) <= jobs(2) + 2
