@@ -158,11 +158,12 @@ def warehouse_counts(wh: Warehouse) -> DataFrame:
             parts.append(scan_table(wh, layer, table).agg(F.count(F.lit(1)).alias("row_count"))
                          .select(F.lit(layer).alias("layer"), F.lit(table).alias("table_name"), "row_count"))
     for view in GOLD_VIEWS:
-        parts.append(scan_table(wh, "gold", view).agg(F.count(F.lit(1)).alias("row_count"))
-                     .select(F.lit("gold").alias("layer"), F.lit(view).alias("table_name"), "row_count"))
-    orphans = scan_table(wh, "gold", "fact_sales").where(without_dimension())
-    parts.append(orphans.agg(F.count(F.lit(1)).alias("row_count"))
-                 .select(F.lit("check").alias("layer"), F.lit("orphans").alias("table_name"), "row_count"))
+        counts = {("gold", view): F.count(F.lit(1))}
+        if view == "fact_sales":  # its orphans are counted in the same pass
+            counts["check", "orphans"] = F.count_if(without_dimension())
+        rows = [F.struct(F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), n.alias("row_count"))
+                for (layer, name), n in counts.items()]
+        parts.append(scan_table(wh, "gold", view).agg(F.array(*rows).alias("counts")).select(F.inline("counts")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

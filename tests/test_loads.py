@@ -146,6 +146,8 @@ def test_silver_and_gold_over_loaded_bronze(spark, scratch, warehouse):
     assert [(x.table_name, x.rows_read, x.rows_written) for x in loads][0] == ("crm_cust_info", 3, 2)
     publish_gold(warehouse)
     counts = {(r.layer, r.table_name): r.row_count for r in warehouse_counts(warehouse).collect()}
+    plan = warehouse_counts(warehouse)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count(f"{warehouse.qualified('silver', 'crm_sales_details')}[") == 2  # for its own count and for the fact
     assert counts[("gold", "dim_customer")] == 2
     assert counts[("gold", "fact_sales")] == 3
     assert counts[("check", "orphans")] == 1
