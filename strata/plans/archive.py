@@ -8,7 +8,6 @@ of Spark jobs does not grow with the number of loads.
 from __future__ import annotations
 
 import time
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,38 +15,39 @@ from pyspark.sql import functions as F
 
 from strata.plans.audit import LoadError, TableLoad, load_run, read_rejects, read_runs, stored_together
 from strata.plans.loads import MAX_ERRORS, check_rejects, ensure_tables, judge_lines, keep_rejected
-from strata.schemas import ARCHIVE_LINES, TABLE_ORDER
+from strata.schemas import ARCHIVE_LINES, BRONZE, TABLE_ORDER
 from strata.sources.feed import data_lines
 from strata.session import shuffle_partitions
-from strata.sources.tables import Warehouse, fresh_warehouse, point_table
-
-LINES_TOGETHER = 500_000  # of one file in a task
+from strata.sources.tables import Warehouse, fresh_warehouse, full_refresh
 
 
 @dataclass
 class JudgedFiles:
-    """The judged files of one table: their folder, the lines of each load that are valid and rejected, and the time it took."""
+    """The judged files of one table: how many lines of each load are valid and rejected, and the time it took."""
 
-    location: str
     valid: dict[int, int] = field(default_factory=dict)
     rejected: dict[int, int] = field(default_factory=dict)
     seconds: float = 0
 
-    def folder(self, load_id: int) -> str:
-        return f"{self.location}/load_id={load_id}"
 
+def _load_files(wh: Warehouse, archive: DataFrame, table: str, loads: set[int]) -> JudgedFiles:
+    """Judge and store the files of a table for all ``loads`` and let the table hold what they leave in it.
 
-def _judge_files(wh: Warehouse, archive: DataFrame, table: str, stopped: set[int]) -> JudgedFiles:
-    """Judge and write the files of a table for all loads but the ``stopped`` ones, each load to a folder of its own."""
-    clock = time.monotonic()
-    lines = archive.where((F.col("table_name") == table) & ~F.col("load_id").isin(stopped))
-    dealt = data_lines(lines).repartition(shuffle_partitions(wh.spark), "load_id", F.floor(F.col("line_no") / LINES_TOGETHER))
-    location, stored, _ = judge_lines(wh, table, dealt, ["load_id"])
-    files = JudgedFiles(location)
+    The rows of all files share a folder, each with its load, so that neither the
+    files written nor the changes to the catalog grow in number with the loads.
+    """
+    clock, files = time.monotonic(), JudgedFiles()
+    lines = archive.where((F.col("table_name") == table) & F.col("load_id").isin(loads))
+    dealt = data_lines(lines).repartition(shuffle_partitions(wh.spark), "load_id", "line_no")
+    _, stored, _ = judge_lines(wh, table, dealt, ["load_id"])
     for r in stored.groupBy("load_id", "rejected").count().collect():  # two rows a load
         (files.rejected if r["rejected"] else files.valid)[r["load_id"]] = r["count"]
     if files.rejected:
         keep_rejected(wh, F.col("load_id"), table, stored)
+    good = [load_id for load_id in loads if files.rejected.get(load_id, 0) <= MAX_ERRORS]
+    if good:  # every good file replaces the table's rows, so those of the last one stay
+        last = stored.where(~F.col("rejected") & (F.col("load_id") == max(good)))
+        full_refresh(wh, last.select(BRONZE[table].names), "bronze", table)
     files.seconds = time.monotonic() - clock
     return files
 
@@ -56,27 +56,19 @@ def replay_loads(wh: Warehouse, archive: DataFrame) -> None:
     """Run all archived bronze loads in the order of their ids; a failed one does not keep the next from running.
 
     The files are judged table by table, for all loads that no earlier table has
-    stopped.  Every good file then replaces its bronze table, in the order of the
-    loads.  As the files are judged together, that time counts in the duration of
-    each load.
+    stopped.  Each bronze table then holds the rows of its last good file.  As the
+    files are judged together, that time counts in the duration of each load.
     """
     ensure_tables(wh)
     clock = time.monotonic()
     there = {(r.load_id, r.table_name) for r in archive.select("load_id", "table_name").distinct().collect()}  # six a load
     loads = sorted({load_id for load_id, _ in there})
-    stopped: set[int] = set()
+    running = set(loads)
     judged = {}
-    with ThreadPoolExecutor(len(TABLE_ORDER)) as pool:  # tables are replaced while the next ones are judged
-        replaced = []
-        for table in TABLE_ORDER:
-            stopped |= {load_id for load_id in loads if (load_id, table) not in there}
-            judged[table] = files = _judge_files(wh, archive, table, stopped)
-            stopped |= {load_id for load_id, n in files.rejected.items() if n > MAX_ERRORS}
-            good = [f"{files.folder(load_id)}/rejected=false" for load_id in loads if load_id not in stopped]
-            if good:
-                replaced.append(pool.submit(point_table, wh, "bronze", table, *good))
-        for each in replaced:
-            each.result()
+    for table in TABLE_ORDER:
+        running = {load_id for load_id in running if (load_id, table) in there}
+        judged[table] = files = _load_files(wh, archive, table, running)
+        running = {load_id for load_id in running if files.rejected.get(load_id, 0) <= MAX_ERRORS}
     spent = time.monotonic() - clock
 
     def judge(record: TableLoad, load_id: int) -> None:
@@ -85,7 +77,7 @@ def replay_loads(wh: Warehouse, archive: DataFrame) -> None:
             raise FileNotFoundError(f"load {load_id} has no file for {table}")
         record.rows_rejected = files.rejected.get(load_id, 0)
         record.rows_read = files.valid.get(load_id, 0) + record.rows_rejected
-        check_rejects(wh, record, files.folder(load_id), f"{table} of load {load_id}")
+        check_rejects(record, f"{table} of load {load_id}")
 
     with stored_together(wh) as store:
         for load_id in loads:

@@ -56,20 +56,20 @@ def ensure_tables(wh: Warehouse) -> None:
         ensure_table(wh, "silver", table, SILVER[table])
 
 
-def judge_lines(wh: Warehouse, table: str, lines: DataFrame, by: Sequence[str] = ()) -> tuple[str, DataFrame, int]:
+def judge_lines(wh: Warehouse, table: str, lines: DataFrame, keep: Sequence[str] = ()) -> tuple[str, DataFrame, int]:
     """Judge the data lines of source files and write them to a new version folder of their bronze table.
 
     One pass writes both kinds: valid rows to ``rejected=false``, lines that do
-    not convert or have the wrong field count to ``rejected=true``, below a
-    folder for each value of ``by``.  Returns the folder, its rows and their number.
+    not convert or have the wrong field count to ``rejected=true``, with the
+    columns ``keep`` of their lines.  Returns the folder, its rows and their number.
     """
     schema = BRONZE[table]
     numbered = lines if "line_no" in lines.columns else lines.withColumn("line_no", F.lit(None).cast("int"))
-    judged = parse_delimited(numbered.select(*by, "line_no", "line"), "line", schema)
+    judged = parse_delimited(numbered.select(*keep, "line_no", "line"), "line", schema)
     bad = F.col("reject_reason").isNotNull()
-    both = judged.select(*by, *schema.names, F.when(bad, F.col("line_no")).alias("line_no"),
+    both = judged.select(*keep, *schema.names, F.when(bad, F.col("line_no")).alias("line_no"),
                          F.when(bad, F.col("line")).alias("line"), bad.alias("rejected"))
-    location, rows = write_version(wh, both, "bronze", table, [*by, "rejected"])
+    location, rows = write_version(wh, both, "bronze", table, ["rejected"])
     return location, wh.spark.read.schema(both.schema).parquet(location), rows
 
 
@@ -79,10 +79,9 @@ def keep_rejected(wh: Warehouse, run_id: Column, table: str, stored: DataFrame)
                  .select("*", "fault.*"))
 
 
-def check_rejects(wh: Warehouse, record: TableLoad, location: str, source: str, max_errors: int = MAX_ERRORS) -> None:
-    """Count a judged file's valid lines as written, or drop them and fail if more than ``max_errors`` were rejected."""
+def check_rejects(record: TableLoad, source: str, max_errors: int = MAX_ERRORS) -> None:
+    """Count a judged file's valid lines as written, or fail if more than ``max_errors`` were rejected."""
     if record.rows_rejected > max_errors:
-        delete_path(wh.spark, location)
         raise TooManyRejects(f"{record.rows_rejected} rejected rows in {source}, more than {max_errors}")
     record.rows_written = record.rows_read - record.rows_rejected
 
@@ -102,7 +101,11 @@ def load_bronze_lines(run: Run, table: str, read: Callable[[], DataFrame], sourc
         record.rows_rejected = stored.where("rejected").count()
         if record.rows_rejected:
             keep_rejected(run.wh, F.lit(run.run_id), table, stored)
-        check_rejects(run.wh, record, location, source, max_errors)
+        try:
+            check_rejects(record, source, max_errors)
+        except TooManyRejects:
+            delete_path(run.wh.spark, location)
+            raise
         point_table(run.wh, "bronze", table, f"{location}/rejected=false")
 
     return run.load(table, work)

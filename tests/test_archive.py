@@ -11,7 +11,7 @@ import pytest
 from strata.plans.archive import replay_loads
 from strata.plans.audit import read_audit, read_rejects, read_runs
 from strata.schemas import ARCHIVE_LINES, BRONZE, TABLE_ORDER
-from strata.sources.tables import fresh_warehouse, scan_table
+from strata.sources.tables import data_files, fresh_warehouse, scan_table
 
 RANGES = {"int": 1 << 31, "bigint": 1 << 63}
 FORMATS = {"date": ("%Y-%m-%d", r"\d{4}-\d\d-\d\d"), "timestamp_ntz": ("%Y-%m-%d %H:%M:%S", r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d")}
@@ -98,3 +98,15 @@ def test_jobs_do_not_grow_with_the_number_of_loads(spark):
         return count
 
     assert 0 < jobs(12) <= jobs(2) + 2
+
+
+def test_files_do_not_grow_with_the_number_of_loads(spark):
+    # Made-up archive: 40 loads with one category line each; the last one has eleven lines that are too short.
+    lines = [(load, t, 1, "header") for load in range(1, 41) for t in TABLE_ORDER]
+    lines += [(load, "erp_px_cat_g1v2", 2, f"AC_{load},Accessories,Helmets,Yes") for load in range(1, 41)]
+    lines += [(40, "erp_px_cat_g1v2", n, "AC_40") for n in range(3, 14)]
+    wh = fresh_warehouse(spark)
+    replay_loads(wh, spark.createDataFrame(lines, ARCHIVE_LINES))
+    assert 0 < len(data_files(wh, "bronze", "erp_px_cat_g1v2")) < 40
+    assert [r.id for r in scan_table(wh, "bronze", "erp_px_cat_g1v2").collect()] == ["AC_39"]
+    assert read_rejects(wh).count() == 11
