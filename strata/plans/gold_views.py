@@ -1,8 +1,9 @@
 """The gold star as SQL views over the silver tables.
 
 A view keeps its statement, not a plan, so each read sees the silver tables as
-they are then, in every session that shares the catalog.  No join is hinted:
-Spark decides from the tables' sizes at the time of the read.
+they are then, in every session that shares the catalog.  The sales fact sends the
+numbers and keys of the current products, of which there are few beside the sales,
+to all tasks.  For other joins Spark decides from the tables' sizes at the time of the read.
 
 Surrogate keys run 1..N without moving all rows to one task: rows are placed
 within an order-preserving bucket, and each bucket starts after the earlier ones.
@@ -61,7 +62,8 @@ FROM placed JOIN starts ON bucket <=> of_bucket
 """
 
 FACT_SALES = """
-SELECT sls_ord_num AS order_number, product_key, customer_key, sls_order_dt AS order_date,
+SELECT /*+ BROADCAST(dim_product) */
+       sls_ord_num AS order_number, product_key, customer_key, sls_order_dt AS order_date,
        sls_ship_dt AS shipping_date, sls_due_dt AS due_date, sls_sales AS sales_amount,
        sls_quantity AS quantity, sls_price AS price
 FROM {silver}.crm_sales_details

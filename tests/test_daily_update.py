@@ -11,8 +11,9 @@ from strata.plans.audit import read_audit
 from strata.plans.feeds import SILVER_SALES_COLUMNS, accepted_feed_lines, daily_update, merged_sales
 from strata.plans.gold_views import publish_gold
 from strata.plans.loads import ensure_tables, load_silver
+from strata.schemas import SILVER
 from strata.sources.extracts import read_extracts, read_feed_lines
-from strata.sources.tables import PART, data_files, fresh_warehouse, init_layers, scan_table
+from strata.sources.tables import PART, data_files, fresh_warehouse, full_refresh, init_layers, scan_table
 
 
 def rows(df) -> list[str]:
@@ -52,6 +53,18 @@ def test_deliveries_are_merged_part_by_part(spark, sf0001):
     assert daily_update(wh, lines, "after reset") > 0
 
 
+def test_sales_are_written_by_the_tasks_that_read_them(spark):
+    wh = fresh_warehouse(spark)
+    ensure_tables(wh)
+    # Made-up orders; the customer is the number of the task that reads the line.
+    sales = spark.range(0, 200, 1, 3).select(*[
+        (F.spark_partition_id() if f.name == "sls_cust_id" else F.concat(F.lit("SO"), "id") if f.name == "sls_ord_num" else F.lit(None))
+        .cast(f.dataType).alias(f.name) for f in SILVER["crm_sales_details"].fields])
+    assert full_refresh(wh, sales, "silver", "crm_sales_details") == 200
+    stored = scan_table(wh, "silver", "crm_sales_details").groupBy(F.input_file_name()).agg(F.count_distinct("sls_cust_id").alias("tasks"))
+    assert {r.tasks for r in stored.collect()} == {1}
+
+
 def test_overlapping_versions_leave_one_for_each_day(spark):
     rng, day = random.Random(2), "date_add(DATE'2024-01-01', {})"
     made = []
