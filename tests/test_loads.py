@@ -21,7 +21,7 @@ from strata.plans.warehouse import build_star
 from strata.schemas import BRONZE, SOURCE_FILES, TABLE_ORDER
 from strata.sources.delimited import read_delimited
 from strata.sources.extracts import read_extracts
-from strata.sources.tables import Warehouse, define_table, full_refresh, init_layers, scan_table
+from strata.sources.tables import WRITERS, Warehouse, define_table, full_refresh, init_layers, open_files, scan_table
 
 HEADERS = {t: ",".join(f.name for f in BRONZE[t].fields) for t in TABLE_ORDER}
 # Small made-up extracts, one per source file.
@@ -175,3 +175,11 @@ def test_loads_refuse_a_session_without_ansi_mode(spark, warehouse):
             load_silver(warehouse)
     finally:
         spark.conf.set("spark.sql.ansi.enabled", "true")
+
+
+def test_open_files_changes_the_session_only_for_its_write(spark):
+    before = spark.conf.get(WRITERS)
+    with pytest.raises(ValueError), open_files(spark, 7):
+        assert spark.conf.get(WRITERS) == "7"
+        raise ValueError
+    assert spark.conf.get(WRITERS) == before
